@@ -116,6 +116,28 @@ def fact_trips(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACT_TRIPS.fields])
 
 
+def coords_codes(silver_coords: DataFrame, vendor: DataFrame, payment: DataFrame) -> DataFrame:
+    """Coordinate-feed silver rows with vendor and payment text mapped to feed codes.
+
+    Text matches the dimension labels after trimming spaces, ignoring case
+    ('cmt' and 'VTS ' match; 'Cas' matches nothing and gives null).  The
+    feed has no ``extra``; it is null.
+    """
+    v = F.broadcast(vendor.select(F.upper("vendor_name").alias("_vn"), F.col("vendor_number").alias("_vid")))
+    p = F.broadcast(payment.select(F.upper("payment_type_text").alias("_pn"), F.col("payment_types_ids").alias("_pid")))
+    df = silver_coords.withColumn("_vn", F.upper(F.trim("vendor_id"))).withColumn("_pn", F.upper(F.trim("payment_type")))
+    df = df.join(v, "_vn", "left").join(p, "_pn", "left")
+    cols = []
+    for c in silver_coords.columns:
+        if c == "vendor_id":
+            cols.append(F.col("_vid").cast("int").alias(c))
+        elif c == "payment_type":
+            cols.append(F.col("_pid").cast("int").alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols, F.lit(None).cast("double").alias("extra"))
+
+
 def natural_fact(fact: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Fact rows read back with the natural values their keys stand for.
 

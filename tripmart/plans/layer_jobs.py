@@ -72,6 +72,11 @@ def fact_trips_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).table("fact_trips")
 
 
+def fact_both_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One trip fact over both feeds, the coordinate feed's text codes and zones mapped to the dimensions."""
+    return warehouse_for(spark, source_dir).table("fact_both_feeds")
+
+
 def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the five dimensions and the fact as external tables; report their rows."""
     return published_report(warehouse_for(spark, source_dir))

@@ -229,6 +229,18 @@ class Warehouse:
         self._register("fact_trips")
         self._finish("fact_trips", "gold", "fact_trips")
 
+    def _build_fact_both_feeds(self) -> None:
+        self.ensure("silver_zoned")
+        self.ensure("silver_coords")
+        frames, rows = self.dimension_frames(), self.dimension_rows()
+        zoned = dims.fact_trips(self.read("silver_zoned"), frames, rows).withColumn("feed", F.lit("zoned"))
+        coded = dims.coords_codes(self.read("silver_coords"), frames["dim_vendor"], frames["dim_payment"])
+        coords = dims.fact_trips(coded, frames, rows).withColumn("feed", F.lit("coords"))
+        path = self.path("fact_both_feeds")
+        write_path(zoned.unionByName(coords), path, None, self.fmt, "overwrite")
+        self._register("fact_both_feeds")
+        self._record("fact_both_feeds", "gold", "fact_both_feeds", self.spark.read.parquet(path).count())
+
     def _build_published(self) -> None:
         from tripmart.plans.publish import publish
 
@@ -240,6 +252,8 @@ class Warehouse:
     # ---------------------------------------------------------------- reads
     def read(self, table: str) -> DataFrame:
         schema = schemas.DECLARED.get(table)
+        if table == "fact_both_feeds":
+            schema = schemas.FACT_BOTH_FEEDS
         return read_path(self.spark, self.path(table), schema, self.fmt)
 
     def table(self, table: str) -> DataFrame:
@@ -283,3 +297,12 @@ def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None)
     if key not in _RUNS:
         _RUNS[key] = Warehouse(spark, source_dir.rstrip("/"), root)
     return _RUNS[key]
+
+
+def resume(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Finish a stopped run under ``root``: skip logged steps, rewrite the rest.
+
+    Returns the same per-table report as an uninterrupted run.
+    """
+    session.configure(spark)
+    return Warehouse(spark, source_dir.rstrip("/"), root).run()

@@ -46,6 +46,8 @@ FACT_TRIPS = _struct(
     "total_amount float"
 )
 
+FACT_BOTH_FEEDS = T.StructType(FACT_TRIPS.fields + [T.StructField("feed", T.StringType(), True)])
+
 # Table name -> declared schema, for every table a warehouse run writes.
 DECLARED = {
     "bronze_zoned": BRONZE_ZONED,
