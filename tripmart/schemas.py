@@ -11,8 +11,19 @@ from pyspark.sql import types as T
 from tripmart.feeds import COORDS, ZONED
 
 
+_TYPES = {
+    "int": T.IntegerType(), "bigint": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
+    "string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType(),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``"name type, name type, ..."`` with simple types (no session needed)."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 BRONZE_ZONED = ZONED.bronze_schema()
