@@ -24,6 +24,8 @@ points outside every cell, get a null zone and keep their row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,31 @@ def _cell_of(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell)).cast("long")
 
 
-def zone_index(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Build the cell index of a zone table.
+def auto_cell(zones: DataFrame) -> float:
+    """A cell side suited to a zone set: a power of two near a quarter of the median part size.
+
+    Cells much smaller than the parts copy each edge into many cells; cells
+    much larger put many parts' edges into every cell.
+    """
+    parts = zone_parts(zones)
+    edges = zone_edges(parts)
+    sizes = edges.groupBy("feature_pos", "part_no").agg(
+        F.greatest(F.max("ax") - F.min("ax"), F.max("ay") - F.min("ay")).alias("extent"))
+    median = sizes.agg(F.percentile_approx("extent", 0.5)).first()[0]
+    if not median or median <= 0 or median != median:
+        return DEFAULT_CELL
+    return float(2.0 ** round(math.log2(median / 4)))
+
+
+def zone_index(zones: DataFrame, cell: float | None = DEFAULT_CELL) -> DataFrame:
+    """Build the cell index of a zone table (``cell=None`` picks :func:`auto_cell`).
 
     Columns: cx, cy (long) and cands, an array of structs (feature_pos,
     part_no, location_id, minx, miny, maxx, maxy, edges) sorted by
     feature_pos then part_no; edges are structs (ax, ay, bx, by).
     """
+    if cell is None:
+        cell = auto_cell(zones)
     parts = zone_parts(zones)
     edges = zone_edges(parts)
     boxes = edges.groupBy("feature_pos", "part_no").agg(

@@ -317,5 +317,3 @@ def zone_catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("lost_dropoffs", F.lit(0)).cast("bigint").alias("lost_dropoffs"),
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]

@@ -8,9 +8,7 @@ layer is written once per session and every later job reads it back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripmart import schemas
 from tripmart.operators.cleaning import preview
 from tripmart.operators.spatial import assign_zone
 from tripmart.plans.publish import published_report
@@ -102,9 +100,3 @@ def zone_lookup_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zone of every coordinate-feed dropoff point (strict containment, first feature wins)."""
     return _lookup(spark, source_dir, "dropoff_longitude", "dropoff_latitude")
 
-
-def fact_schema_columns() -> list[str]:
-    return [f.name for f in schemas.FACT_TRIPS.fields]
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession", "schemas")]

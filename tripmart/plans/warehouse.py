@@ -34,7 +34,7 @@ from tripmart.feeds import COORDS, ZONED
 from tripmart.operators.spatial import DEFAULT_CELL, index_edge_copies, zone_index
 from tripmart.plans import dimensions as dims
 from tripmart.plans import layers
-from tripmart.sources.sinks import ensure_database, write_path, write_table
+from tripmart.sources.sinks import ensure_database, write_path
 from tripmart.sources.tables import input_table, read_path
 
 LOG_SCHEMA = "step string, layer string, table_name string, rows long, at timestamp"
