@@ -23,6 +23,8 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import posixpath
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -68,6 +70,7 @@ class Warehouse:
     fmt: str = "parquet"
     cell: float = DEFAULT_CELL
     _log_cache: dict | None = field(default=None, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     # ---------------------------------------------------------------- naming
     @property
@@ -106,6 +109,10 @@ class Warehouse:
         return self._log_cache
 
     def _record(self, step: str, layer: str, table: str, rows: int) -> None:
+        with self._lock:
+            self._append_log(step, layer, table, rows)
+
+    def _append_log(self, step: str, layer: str, table: str, rows: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(step, layer, table, int(rows), now)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
@@ -128,10 +135,11 @@ class Warehouse:
         write_path(df, self.path(table), partition_by, self.fmt, mode)
 
     def _register(self, table: str) -> None:
-        ensure_database(self.spark, self.database)
-        name = f"{self.database}.{table}"
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, path=self.path(table), source=self.fmt)
+        with self._lock:
+            ensure_database(self.spark, self.database)
+            name = f"{self.database}.{table}"
+            if not self.spark.catalog.tableExists(name):
+                self.spark.catalog.createTable(name, path=self.path(table), source=self.fmt)
 
     def _finish(self, step: str, layer: str, table: str) -> None:
         rows = self.read(table).count()
@@ -273,6 +281,19 @@ class Warehouse:
         A failing step stops the run and leaves earlier tables in place; the
         next call resumes from the first unfinished step.
         """
+        self.started_at
+        ensure_database(self.spark, self.database)
+        if stop_after is None:
+            # Independent steps run as concurrent Spark jobs, wave by wave.
+            waves = [
+                ["bronze_zoned", "bronze_coords", "zone_index"] + DIMENSIONS,
+                ["silver_zoned", "silver_coords"],
+                ["fact_trips"],
+            ]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for wave in waves:
+                    for f in [pool.submit(self.ensure, t) for t in wave]:
+                        f.result()
         for _, table in TABLES:
             self.ensure(table)
             if stop_after == table:
