@@ -116,3 +116,26 @@ def test_lookup_plan_has_no_python_and_no_trip_shuffle(spark):
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_nearest_zone_matches_brute_force(spark):
+    import numpy as np
+
+    from tripmart.plans.zone_reports import nearest_zone_for_unmatched
+
+    folder = data_dir("sf0.01")
+    got = nearest_zone_for_unmatched(spark, folder).toPandas()
+    zones = spark.read.parquet(f"{folder}/taxi_zones.parquet").toPandas()
+    segs = []
+    for pos, (lid, parts) in enumerate(_features(zones)):
+        for rings in parts:
+            for ring in rings:
+                for (ax, ay), (bx, by) in zip(ring[:-1], ring[1:]):
+                    segs.append((ax, ay, bx, by))
+    s = np.array(segs)
+    for x, y, d in zip(got.pickup_longitude, got.pickup_latitude, got.distance):
+        dx, dy = s[:, 2] - s[:, 0], s[:, 3] - s[:, 1]
+        len2 = dx * dx + dy * dy
+        t = np.clip(np.where(len2 > 0, ((x - s[:, 0]) * dx + (y - s[:, 1]) * dy) / np.where(len2 > 0, len2, 1), 0), 0, 1)
+        want = np.min(np.hypot(x - (s[:, 0] + t * dx), y - (s[:, 1] + t * dy)))
+        assert abs(want - d) <= 1e-9 * max(1.0, want)
