@@ -21,18 +21,24 @@ TEST_FROM = _dt.date(2019, 10, 1)
 TEST_TO = _dt.date(2019, 12, 31)
 
 
+def feature(c) -> F.Column:
+    """A model input as a finite double: null, NaN and infinities become -1."""
+    v = c.cast("double")
+    return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(-1.0)).otherwise(v)
+
+
 def _features(df: DataFrame) -> DataFrame:
     return df.select(
         "*",
-        F.substring("pickup_time", 1, 2).cast("double").alias("f_hour"),
-        (F.substring("pickup_time", 4, 2).cast("double") / 60).alias("f_minute"),
-        F.dayofweek("pickup_date").cast("double").alias("f_weekday"),
-        F.col("pickup_location_id").cast("double").alias("f_pu"),
-        F.col("dropoff_location_id").cast("double").alias("f_do"),
-        F.coalesce(F.col("passenger_count"), F.lit(-1)).cast("double").alias("f_pax"),
-        F.coalesce(F.col("trip_distance"), F.lit(0.0)).cast("double").alias("f_dist"),
-        F.coalesce(F.col("vendor_id"), F.lit(-1)).cast("double").alias("f_vendor"),
-        F.coalesce(F.col("payment_type"), F.lit(-1)).cast("double").alias("f_pay"),
+        feature(F.substring("pickup_time", 1, 2)).alias("f_hour"),
+        (feature(F.substring("pickup_time", 4, 2)) / 60).alias("f_minute"),
+        feature(F.dayofweek("pickup_date")).alias("f_weekday"),
+        feature(F.col("pickup_location_id")).alias("f_pu"),
+        feature(F.col("dropoff_location_id")).alias("f_do"),
+        feature(F.col("passenger_count")).alias("f_pax"),
+        feature(F.col("trip_distance")).alias("f_dist"),
+        feature(F.col("vendor_id")).alias("f_vendor"),
+        feature(F.col("payment_type")).alias("f_pay"),
     )
 
 
@@ -48,7 +54,8 @@ def fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label:
     assemble = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=out, maxIter=max_iter,
                        maxDepth=depth, seed=seed, lossType="absolute", stepSize=0.2, maxBins=64)
-    model = gbt.fit(assemble.transform(train.where(F.col(label).isNotNull())))
+    labelled = train.where(F.col(label).isNotNull() & ~F.isnan(F.col(label)))
+    model = gbt.fit(assemble.transform(labelled))
     return model.transform(assemble.transform(test)).drop("_features")
 
 
@@ -56,8 +63,8 @@ def tip_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted tips of card-paid trips in the last quarter, learned from earlier months."""
     wh = warehouse_for(spark, source_dir)
     s = _features(wh.table("silver_zoned").where(F.col("payment_type") == 1)).withColumn(
-        "f_fare", F.col("fare_amount").cast("double")).withColumn(
-        "f_tolls", F.col("tolls_amount").cast("double")).withColumn("f_extra", F.col("extra")).withColumn(
+        "f_fare", feature(F.col("fare_amount"))).withColumn(
+        "f_tolls", feature(F.col("tolls_amount"))).withColumn("f_extra", feature(F.col("extra"))).withColumn(
         "label", F.col("tip_amount").cast("double"))
     train, test = _split(s)
     feats = ["f_fare", "f_tolls", "f_extra", "f_dist", "f_hour", "f_weekday", "f_pu", "f_do", "f_pax", "f_vendor"]
@@ -70,10 +77,10 @@ def fare_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted metered fares of last-quarter trips from distance, duration, zones and time."""
     wh = warehouse_for(spark, source_dir)
     s = _features(wh.table("silver_zoned")).withColumn(
-        "f_dur", duration_seconds(F.col("pickup_date"), F.col("pickup_time"), F.col("dropoff_date"),
-                                  F.col("dropoff_time")).cast("double")
+        "f_dur", feature(duration_seconds(F.col("pickup_date"), F.col("pickup_time"), F.col("dropoff_date"),
+                                          F.col("dropoff_time")))
     ).where((F.col("fare_amount") > 0) & (F.col("f_dur") > 0)).withColumn(
-        "f_tolls", F.col("tolls_amount").cast("double")).withColumn("label", F.col("fare_amount").cast("double"))
+        "f_tolls", feature(F.col("tolls_amount"))).withColumn("label", F.col("fare_amount").cast("double"))
     train, test = _split(s)
     feats = ["f_dist", "f_dur", "f_hour", "f_weekday", "f_pu", "f_do", "f_tolls", "f_vendor", "f_pax"]
     scored = fit_and_score(train, test, feats, "label", "predicted_fare")
