@@ -281,6 +281,114 @@ SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, avg(duration_
 FROM silver WHERE duration_s BETWEEN 1 AND 86400 GROUP BY 1, 2
 """
 
+
+REJECTED_TRIPS = "WITH " + _LOCATIONS + """,
+b AS (
+  SELECT *, CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) AS pd,
+         CAST(timezone('UTC', tpep_dropoff_datetime) AS DATE) AS dd
+  FROM trips_zoned
+),
+r AS (
+  SELECT VendorID, timezone('UTC', tpep_pickup_datetime) AS tpep_pickup_datetime,
+         timezone('UTC', tpep_dropoff_datetime) AS tpep_dropoff_datetime, PULocationID, DOLocationID, payment_type,
+         trip_distance, total_amount, source_file AS file_name,
+         CASE
+           WHEN total_amount IS NULL OR NOT (total_amount > 0) THEN 'total_not_positive'
+           WHEN trip_distance IS NULL OR NOT (trip_distance > 0) THEN 'distance_not_positive'
+           WHEN VendorID IS NULL OR VendorID NOT IN (1, 2, 4) THEN 'unknown_vendor'
+           WHEN payment_type IS NULL OR payment_type NOT BETWEEN 1 AND 5 THEN 'unknown_payment'
+           WHEN year(pd) NOT IN (2014, 2019) OR year(dd) NOT IN (2014, 2019) THEN 'date_outside_calendar'
+           WHEN PULocationID NOT IN (SELECT location_id FROM loc WHERE location_id IS NOT NULL) THEN 'unknown_pickup_zone'
+           WHEN DOLocationID NOT IN (SELECT location_id FROM loc WHERE location_id IS NOT NULL) THEN 'unknown_dropoff_zone'
+         END AS reason
+  FROM b
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+# Delivered header layouts, in order: the zone-id feed, then the coordinate feed.
+_ZONED_LAYOUT = ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
+                 "RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, "
+                 "mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge")
+_COORDS_LAYOUT = ("vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, pickup_longitude, "
+                  "pickup_latitude, rate_code, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, "
+                  "payment_type, fare_amount, surcharge, mta_tax, tip_amount, tolls_amount, total_amount")
+
+
+def _sql_list(layout: str) -> str:
+    return "[" + ", ".join(f"'{c.strip()}'" for c in layout.split(",")) + "]"
+
+
+LANDING_HEADER_CHECK = f"""
+WITH f AS (
+  SELECT file_path, feed, list_transform(string_split(header_line, ','), lambda x: trim(x)) AS h,
+         CASE feed WHEN 'zoned' THEN {_sql_list(_ZONED_LAYOUT)} WHEN 'coords' THEN {_sql_list(_COORDS_LAYOUT)} END AS e
+  FROM landing_files
+)
+SELECT file_path, feed,
+       CASE WHEN len(list_filter(e, lambda x: NOT list_contains(h, x))) > 0 THEN 'missing'
+            WHEN len(list_filter(h, lambda x: NOT list_contains(e, x))) > 0 THEN 'unexpected'
+            WHEN h <> e THEN 'reordered' ELSE 'ok' END AS status,
+       list_filter(e, lambda x: NOT list_contains(h, x)) AS missing_columns
+FROM f
+"""
+
+_ZONED_VALUES = ", ".join(c.strip() for c in _ZONED_LAYOUT.split(","))
+_COORDS_VALUES = ", ".join(c.strip() for c in _COORDS_LAYOUT.split(","))
+
+
+def _repeats_sql(table: str, feed: str, values: str) -> str:
+    return f"""
+  SELECT source_file AS file_path, '{feed}' AS feed, sum(n) AS rows, count(*) AS distinct_rows,
+         sum(n) - count(*) AS in_file_repeats, count(*) FILTER (WHERE files > 1) AS shared_elsewhere
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY {values}) AS files
+    FROM (SELECT source_file, {values}, count(*) AS n FROM {table} GROUP BY ALL)
+  ) GROUP BY source_file"""
+
+
+DUPLICATE_TRIP_REPORT = (
+    "SELECT file_path, feed, CAST(rows AS BIGINT) AS rows, distinct_rows, CAST(in_file_repeats AS BIGINT) AS "
+    "in_file_repeats, shared_elsewhere FROM ("
+    + _repeats_sql("trips_zoned", "zoned", _ZONED_VALUES) + "\n  UNION ALL"
+    + _repeats_sql("trips_coords", "coords", _COORDS_VALUES) + "\n)"
+)
+
+BRONZE_REDELIVERY_MERGE = """
+WITH w AS (
+  SELECT feed, regexp_extract(file_path, '([^/]+)$', 1) AS file_base, file_path,
+         row_number() OVER (PARTITION BY feed, regexp_extract(file_path, '([^/]+)$', 1)
+                            ORDER BY arrived_at DESC, file_path DESC) AS n
+  FROM landing_files
+),
+t AS (
+  SELECT source_file, count(*) AS rows FROM trips_zoned GROUP BY 1
+  UNION ALL SELECT source_file, count(*) FROM trips_coords GROUP BY 1
+)
+SELECT w.feed, w.file_base, w.file_path, coalesce(t.rows, 0) AS rows
+FROM w LEFT JOIN t ON t.source_file = w.file_path WHERE w.n = 1
+"""
+
+ZONE_CATALOG_AUDIT = "WITH " + _LOCATIONS + """,
+f AS (SELECT TRY_CAST(properties.location_i AS INTEGER) AS location_id, properties.zone AS zone, feature_pos
+      FROM taxi_zones),
+per_id AS (SELECT location_id, list_sort(list_distinct(list(zone))) AS names, list_sort(list(feature_pos)) AS features
+           FROM f GROUP BY location_id),
+shared AS (SELECT DISTINCT f.location_id FROM f JOIN (
+             SELECT zone FROM f GROUP BY zone HAVING count(DISTINCT location_id) > 1) z USING (zone)),
+flagged AS (
+  SELECT p.*, p.location_id IN (SELECT location_id FROM loc WHERE location_id IS NOT NULL) AS kept
+  FROM per_id p
+  WHERE len(p.features) > 1 OR len(p.names) > 1 OR p.location_id IN (SELECT location_id FROM shared)
+)
+SELECT location_id, names, features, kept,
+       CASE WHEN kept THEN 0 ELSE (SELECT count(*) FROM trips_zoned t WHERE t.PULocationID = flagged.location_id) END
+         AS lost_pickups,
+       CASE WHEN kept THEN 0 ELSE (SELECT count(*) FROM trips_zoned t WHERE t.DOLocationID = flagged.location_id) END
+         AS lost_dropoffs
+FROM flagged
+"""
+
 # Query name -> statement.
 BY_QUERY = {
     "vendor_tip_ranking": VENDOR_TIP_RANKING,
@@ -305,4 +413,9 @@ BY_QUERY = {
     "pickup_grid_heatmap": PICKUP_GRID_HEATMAP,
     "approx_top_zone_pairs": APPROX_TOP_ZONE_PAIRS,
     "zone_travel_time_matrix": ZONE_TRAVEL_TIME_MATRIX,
+    "rejected_trips": REJECTED_TRIPS,
+    "landing_header_check": LANDING_HEADER_CHECK,
+    "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
+    "bronze_redelivery_merge": BRONZE_REDELIVERY_MERGE,
+    "zone_catalog_audit": ZONE_CATALOG_AUDIT,
 }
