@@ -138,23 +138,32 @@ def coords_codes(silver_coords: DataFrame, vendor: DataFrame, payment: DataFrame
     return df.select(*cols, F.lit(None).cast("double").alias("extra"))
 
 
-def natural_fact(fact: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
+# Fact key column -> (dimension, key column, natural column, name of the natural value).
+NATURAL_VALUES = {
+    "vendor_id": ("dim_vendor", "vendor_key", "vendor_number", "vendor_id"),
+    "pickup_date_id": ("dim_date", "date_key", "date", "pickup_date"),
+    "pickup_time_id": ("dim_time", "time_key", "time", "pickup_time"),
+    "dropoff_date_id": ("dim_date", "date_key", "date", "dropoff_date"),
+    "dropoff_time_id": ("dim_time", "time_key", "time", "dropoff_time"),
+    "pickup_location_id": ("dim_location", "location_key", "location_id", "pickup_location_id"),
+    "dropoff_location_id": ("dim_location", "location_key", "location_id", "dropoff_location_id"),
+    "payment_type_id": ("dim_payment", "payment_key", "payment_types_ids", "payment_type"),
+}
+
+
+def natural_fact(fact: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None,
+                 needed=None) -> DataFrame:
     """Fact rows read back with the natural values their keys stand for.
 
-    Reports group on zone ids, dates, clock times and codes; each key is
-    swapped back through a broadcast lookup of its dimension.
+    Only the keys whose natural value is ``needed`` (names such as
+    ``pickup_date`` or ``payment_type``; all when None) are swapped, each
+    through a broadcast lookup of its dimension.  Every fact key has its
+    dimension row (the fact is built by inner lookups), so skipping a lookup
+    never changes which rows are returned.
     """
     n = dim_rows or {}
     df = fact
-    df = swap_key(df, dims["dim_vendor"], "vendor_id", "vendor_key", "vendor_number", "vendor_id", n.get("dim_vendor"))
-    df = swap_key(df, dims["dim_date"], "pickup_date_id", "date_key", "date", "pickup_date", n.get("dim_date"))
-    df = swap_key(df, dims["dim_time"], "pickup_time_id", "time_key", "time", "pickup_time", n.get("dim_time"))
-    df = swap_key(df, dims["dim_date"], "dropoff_date_id", "date_key", "date", "dropoff_date", n.get("dim_date"))
-    df = swap_key(df, dims["dim_time"], "dropoff_time_id", "time_key", "time", "dropoff_time", n.get("dim_time"))
-    df = swap_key(df, dims["dim_location"], "pickup_location_id", "location_key", "location_id",
-                  "pickup_location_id", n.get("dim_location"))
-    df = swap_key(df, dims["dim_location"], "dropoff_location_id", "location_key", "location_id",
-                  "dropoff_location_id", n.get("dim_location"))
-    df = swap_key(df, dims["dim_payment"], "payment_type_id", "payment_key", "payment_types_ids", "payment_type",
-                  n.get("dim_payment"))
+    for key_col, (dim, key, natural, out) in NATURAL_VALUES.items():
+        if needed is None or out in needed:
+            df = swap_key(df, dims[dim], key_col, key, natural, out, n.get(dim))
     return df

@@ -53,7 +53,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
 def zone_flow_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zones ranked by PageRank over the fact trips between them, weighted by trip counts."""
     wh = warehouse_for(spark, source_dir)
-    edges = wh.natural_fact().groupBy(F.col("pickup_location_id").alias("src"),
+    edges = wh.natural_fact("pickup_location_id", "dropoff_location_id").groupBy(F.col("pickup_location_id").alias("src"),
                                       F.col("dropoff_location_id").alias("dst")).agg(F.count("*").cast("double").alias("w"))
     ranks = pagerank(edges)
     pos = F.rank().over(Window.orderBy(F.desc("pr")))

@@ -21,13 +21,15 @@ from tripmart.sources.zones import zone_features
 PAYMENT_LABELS = ["CRD", "CSH", "DIS", "UNK", "NOC"]
 
 
-def _labelled_fact(wh) -> DataFrame:
-    """Natural fact rows plus vendor_name and payment_type_text."""
-    nat = wh.natural_fact()
-    vend = F.broadcast(wh.table("dim_vendor").select(F.col("vendor_number").alias("vendor_id"), "vendor_name"))
-    pay = F.broadcast(wh.table("dim_payment").select(F.col("payment_types_ids").alias("payment_type"),
+def _labelled_fact(wh, *needed: str) -> DataFrame:
+    """Fact rows with vendor_name, payment_type_text and the ``needed`` natural values."""
+    from tripmart.plans.dimensions import natural_fact
+
+    nat = natural_fact(wh.table("fact_trips"), wh.dimension_frames(), wh.dimension_rows(), set(needed))
+    vend = F.broadcast(wh.table("dim_vendor").select(F.col("vendor_key").alias("vendor_id"), "vendor_name"))
+    pay = F.broadcast(wh.table("dim_payment").select(F.col("payment_key").alias("payment_type_id"),
                                                     "payment_type_text"))
-    return nat.join(vend, "vendor_id").join(pay, "payment_type")
+    return nat.join(vend, "vendor_id").join(pay, "payment_type_id")
 
 
 def vendor_tip_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def rank_by_average_tip(per_vendor: DataFrame) -> DataFrame:
 def trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and distance per pickup zone, with its share and rank."""
     wh = warehouse_for(spark, source_dir)
-    agg = wh.natural_fact().groupBy("pickup_location_id").agg(
+    agg = wh.natural_fact("pickup_location_id").groupBy("pickup_location_id").agg(
         F.count("*").alias("trips"),
         (F.sum(cents(F.col("total_amount"))) / 100.0).alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
@@ -94,7 +96,7 @@ def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily trips, revenue and tips, with a trailing seven-day revenue sum."""
     wh = warehouse_for(spark, source_dir)
-    daily = wh.natural_fact().groupBy("pickup_date").agg(
+    daily = wh.natural_fact("pickup_date").groupBy("pickup_date").agg(
         F.count("*").alias("trips"),
         F.sum(cents(F.col("total_amount"))).alias("rev_c"),
         F.sum(cents(F.col("tip_amount"))).alias("tip_c"),
@@ -109,7 +111,7 @@ def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_vendor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly trips, revenue, distance, passengers and market share per vendor."""
     wh = warehouse_for(spark, source_dir)
-    agg = _labelled_fact(wh).groupBy(month_start(F.col("pickup_date")).alias("month"), "vendor_name").agg(
+    agg = _labelled_fact(wh, "pickup_date").groupBy(month_start(F.col("pickup_date")).alias("month"), "vendor_name").agg(
         F.count("*").alias("trips"),
         (F.sum(cents(F.col("total_amount"))) / 100.0).alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
@@ -121,7 +123,8 @@ def monthly_vendor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly share of each payment type, with average tip and tip rate."""
     wh = warehouse_for(spark, source_dir)
-    agg = _labelled_fact(wh).groupBy(month_start(F.col("pickup_date")).alias("month"), "payment_type_text").agg(
+    agg = _labelled_fact(wh, "pickup_date").groupBy(
+        month_start(F.col("pickup_date")).alias("month"), "payment_type_text").agg(
         F.count("*").alias("trips"),
         F.avg("tip_amount").alias("avg_tip"),
         F.sum(cents(F.col("tip_amount"))).alias("tip_c"),
@@ -138,7 +141,8 @@ def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_zone_pairs(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The most travelled pickup-to-dropoff pairs; ties at the cut are kept."""
     wh = warehouse_for(spark, source_dir)
-    pairs = wh.natural_fact().groupBy("pickup_location_id", "dropoff_location_id").agg(
+    pairs = wh.natural_fact("pickup_location_id", "dropoff_location_id").groupBy(
+        "pickup_location_id", "dropoff_location_id").agg(
         F.count("*").alias("trips"), F.avg("total_amount").alias("avg_total")
     )
     ranked = pairs.withColumn("pair_rank", F.rank().over(Window.orderBy(F.desc("trips"))).cast("int"))
@@ -148,7 +152,7 @@ def top_zone_pairs(spark: SparkSession, source_dir: str, k: int = 20) -> DataFra
 def zone_flow_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departures, arrivals, net flow and internal trips per zone."""
     wh = warehouse_for(spark, source_dir)
-    nat = wh.natural_fact()
+    nat = wh.natural_fact("pickup_location_id", "dropoff_location_id")
     ends = nat.select(
         F.explode(F.array(
             F.struct(F.col("pickup_location_id").alias("location_id"), F.lit(1).alias("dep"), F.lit(0).alias("arr"),
@@ -203,7 +207,7 @@ def busiest_hour_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 def passenger_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per passenger count, with share and average total."""
     wh = warehouse_for(spark, source_dir)
-    agg = wh.natural_fact().groupBy("passenger_count").agg(
+    agg = wh.table("fact_trips").groupBy("passenger_count").agg(
         F.count("*").alias("trips"), F.avg("total_amount").alias("avg_total")
     )
     return agg.select("passenger_count", "trips",
@@ -226,7 +230,7 @@ def borough_zone_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     first = feats.groupBy("location_id").agg(F.min(F.struct("feature_pos", "borough")).alias("f"))
     borough = F.broadcast(first.select(F.col("location_id").alias("pickup_location_id"),
                                        F.col("f.borough").alias("borough")))
-    trips = wh.natural_fact().select("pickup_location_id", "total_amount").join(borough, "pickup_location_id", "left")
+    trips = wh.natural_fact("pickup_location_id").select("pickup_location_id", "total_amount").join(borough, "pickup_location_id", "left")
     rolled = trips.rollup("borough", "pickup_location_id").agg(
         F.count("*").alias("trips"), F.sum(cents(F.col("total_amount"))).alias("rev_c"),
         F.grouping_id().alias("_gid"),
@@ -241,7 +245,7 @@ def weekly_zone_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Week-over-week change in pickups per zone (weeks start on Monday)."""
     wh = warehouse_for(spark, source_dir)
     week = F.date_sub(F.col("pickup_date"), _weekday(F.col("pickup_date")) - 1)
-    weekly = wh.natural_fact().groupBy("pickup_location_id", week.alias("week")).agg(F.count("*").alias("trips"))
+    weekly = wh.natural_fact("pickup_location_id", "pickup_date").groupBy("pickup_location_id", week.alias("week")).agg(F.count("*").alias("trips"))
     prev = weekly.select("pickup_location_id", F.date_add("week", 7).alias("week"), F.col("trips").alias("prev_trips"))
     joined = weekly.join(prev, ["pickup_location_id", "week"], "left").withColumn(
         "prev_trips", F.coalesce("prev_trips", F.lit(0)).cast("bigint")

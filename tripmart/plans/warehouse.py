@@ -269,10 +269,10 @@ class Warehouse:
         self.ensure(table)
         return self.read(table)
 
-    def natural_fact(self) -> DataFrame:
-        """Fact rows with the natural values of their silver rows."""
+    def natural_fact(self, *needed: str) -> DataFrame:
+        """Fact rows with the natural values of their silver rows (only ``needed`` ones, if given)."""
         frames = self.dimension_frames()
-        return dims.natural_fact(self.table("fact_trips"), frames, self.dimension_rows())
+        return dims.natural_fact(self.table("fact_trips"), frames, self.dimension_rows(), set(needed) or None)
 
     # ---------------------------------------------------------------- whole run
     def run(self, stop_after: str | None = None) -> DataFrame:
