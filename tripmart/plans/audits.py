@@ -23,42 +23,69 @@ from tripmart.sources.zones import zone_features
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def _distinct_counts(df: DataFrame, cols: list, as_value) -> DataFrame | None:
+    """Distinct non-null values of several columns via one unpivot and one grouped count."""
+    if not cols:
+        return None
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), as_value(F.col(f"`{raw}`"), dtype).alias("v"))
+        for name, raw, dtype in cols
+    ]))
+    long = df.select(cells.alias("x")).select("x.*").where(F.col("v").isNotNull())
+    values = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_n"))
+    return values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
+def _as_number(c, dtype):
+    """A value as a double that keeps distinct values distinct (NaN one value, -0.0 equal to 0.0)."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return c.cast("double")
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, NaN, zeros, negatives and distinct non-null values.
 
-    Every column is unpivoted to (column, value-as-text) and counted per
-    distinct value with map-side partial aggregation, so one shuffle serves
-    all columns and repeated values collapse before it.  Floats are
-    normalised first so that all NaN are one value and -0.0 equals 0.0.
+    Null, NaN, zero and negative counts for all columns come from one
+    aggregation pass.  Distinct values come from unpivoting the columns to
+    (column, value) and counting per distinct pair with map-side partial
+    aggregation: one shuffle for all numeric and time columns (as exact
+    doubles) and one for text columns.  All NaN count as one value and -0.0
+    equals 0.0.
     """
-    cells = []
-    for f in df.schema.fields:
+    counters = [F.count(F.lit(1)).alias("_rows")]
+    numbers, texts = [], []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         numeric = isinstance(f.dataType, _NUMERIC)
         floating = isinstance(f.dataType, (T.FloatType, T.DoubleType))
         is_nan = F.isnan(c) if floating else F.lit(False)
-        value = c
-        if floating:
-            value = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
-        cells.append(F.struct(
-            F.lit(f.name.strip()).alias("column_name"),
-            value.cast("string").alias("v"),
-            F.coalesce(is_nan, F.lit(False)).alias("nan"),
-            (F.coalesce(~is_nan & (c == 0), F.lit(False)) if numeric else F.lit(False)).alias("zero"),
-            (F.coalesce(~is_nan & (c < 0), F.lit(False)) if numeric else F.lit(False)).alias("neg"),
-        ))
-    long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
-    per_value = long.groupBy("column_name", "v", "nan", "zero", "neg").agg(F.count("*").alias("n"))
-    out = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("nan"), F.col("n")).otherwise(0)).alias("nans"),
-        F.sum(F.when(F.col("zero"), F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("neg"), F.col("n")).otherwise(0)).alias("negatives"),
-        F.count("v").alias("distinct_values"),
-    )
+        counters += [
+            F.count_if(c.isNull()).alias(f"_n{i}"),
+            F.count_if(F.coalesce(is_nan, F.lit(False))).alias(f"_nan{i}"),
+            (F.count_if(F.coalesce(~is_nan & (c == 0), F.lit(False))) if numeric else F.lit(0)).alias(f"_z{i}"),
+            (F.count_if(F.coalesce(~is_nan & (c < 0), F.lit(False))) if numeric else F.lit(0)).alias(f"_neg{i}"),
+        ]
+        exact_double = numeric and not isinstance(f.dataType, (T.LongType, T.DecimalType))
+        target = numbers if exact_double or isinstance(f.dataType, (T.TimestampType, T.DateType)) else texts
+        target.append((f.name.strip(), f.name, f.dataType))
+    wide = df.agg(*counters)
+    per_column = F.explode(F.array(*[
+        F.struct(F.lit(f.name.strip()).alias("column_name"), F.col(f"_n{i}").alias("nulls"),
+                 F.col(f"_nan{i}").alias("nans"), F.col(f"_z{i}").alias("zeros"), F.col(f"_neg{i}").alias("negatives"))
+        for i, f in enumerate(df.schema.fields)
+    ]))
+    counts = wide.select(F.col("_rows").alias("rows"), per_column.alias("c")).select("rows", "c.*")
+    parts = [p for p in (_distinct_counts(df, numbers, _as_number),
+                         _distinct_counts(df, texts, lambda c, _: c.cast("string"))) if p is not None]
+    distincts = reduce(DataFrame.unionByName, parts)
+    out = counts.join(distincts, "column_name", "left")
     return out.select(F.lit(table_name).alias("table_name"), "column_name",
-                      *[F.col(c).cast("bigint").alias(c) for c in
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                         ("rows", "nulls", "nans", "zeros", "negatives", "distinct_values")])
 
 
