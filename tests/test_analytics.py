@@ -40,8 +40,31 @@ def test_models_beat_the_median(spark, job, label, pred, limit):
     assert _mae_ratio(out, label, pred, median) <= limit
 
 
-def test_pagerank_is_a_fixed_point(spark):
-    ranks = graph.zone_flow_pagerank(spark, data_dir("sf0.01")).toPandas()
+def test_pagerank_matches_dense_power_iteration(spark):
+    from tripmart.plans.warehouse import warehouse_for
+
+    folder = data_dir("sf0.01")
+    ranks = graph.zone_flow_pagerank(spark, folder).toPandas().set_index("location_id")
+    edges = warehouse_for(spark, folder).natural_fact("pickup_location_id", "dropoff_location_id").groupBy(
+        "pickup_location_id", "dropoff_location_id").count().toPandas()
+    ids = sorted(set(edges.pickup_location_id) | set(edges.dropoff_location_id))
+    pos = {v: i for i, v in enumerate(ids)}
+    n = len(ids)
+    w = np.zeros((n, n))
+    for a, b, c in edges.itertuples(index=False):
+        w[pos[a], pos[b]] += c
+    out = w.sum(axis=1)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        dangling = r[out == 0].sum()
+        nxt = 0.15 / n + 0.85 * (((r / np.where(out > 0, out, 1))[:, None] * w).sum(axis=0) + dangling / n)
+        done = np.abs(nxt - r).max() < 1e-15
+        r = nxt
+        if done:
+            break
+    assert len(ranks) == n
+    for v in ids:
+        assert abs(ranks.loc[v, "pagerank"] - r[pos[v]]) < 1e-10
     assert abs(ranks.pagerank.sum() - 1) < 1e-9
     assert ranks.position.min() == 1
 

@@ -102,7 +102,7 @@ def zone_index(zones: DataFrame, cell: float | None = DEFAULT_CELL) -> DataFrame
 
 
 def index_edge_copies(index: DataFrame) -> int:
-    """Total number of edge copies held by an index (its broadcast size driver)."""
+    """Total number of edge copies held by an index (what its broadcast size grows with)."""
     row = index.agg(F.sum(F.aggregate("cands", F.lit(0), lambda acc, c: acc + F.size(c["edges"])))).first()
     return int(row[0] or 0)
 

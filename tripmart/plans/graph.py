@@ -20,10 +20,19 @@ from tripmart.plans.zone_reports import _placed_pickups
 DAMPING = 0.85
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 1000,
+             check_every: int = 10) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, w); dangling mass spread evenly.
 
-    Returns node and rank.  Iterates until no rank moves by more than ``tol``.
+    One step is one join of the ranks with a fixed link table and one
+    aggregation: the link table holds the out-edge shares, a zero-share
+    self-link for every node (so every node gets a row) and, for nodes with
+    no out-edges, a link to a null destination that collects the dangling
+    mass, which a window over the (node-count-sized) result then spreads
+    evenly.  Steps are declared lazily; every ``check_every`` steps the ranks
+    are checkpointed, cutting the lineage, and the last step's largest change
+    is checked.  Iteration stops once no rank moves by more than ``tol``.
+    Returns node and rank.
     """
     spark = edges.sparkSession
     session.checkpoint_dir(spark)
@@ -31,20 +40,32 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
     nodes = nodes.checkpoint()
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint()
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for i in range(max_iter):
-        dangling = rank.join(has_out, "node", "left").where(F.col("has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = links.join(rank.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+    shares = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    sinks = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").select(
+        F.col("node").alias("src"), F.lit(None).cast(nodes.schema["node"].dataType).alias("dst"), F.lit(1.0).alias("p"))
+    links = F.broadcast(shares.unionByName(selves).unionByName(sinks).checkpoint())
+    base = (1 - damping) / n
+    everything = Window.partitionBy()
+
+    def step(rank: DataFrame) -> DataFrame:
+        got = links.join(rank.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c"))
-        base = (1 - damping) / n + damping * dangling / n
-        new = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")).checkpoint()
-        delta = new.join(rank.withColumnRenamed("rank", "old"), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        rank = new
+        mass = F.sum(F.when(F.col("dst").isNull(), F.col("c"))).over(everything)
+        spread = got.select("dst", "c", F.coalesce(mass, F.lit(0.0)).alias("dm")).where(F.col("dst").isNotNull())
+        return spread.select(F.col("dst").alias("node"),
+                             (F.lit(base) + damping * F.col("dm") / n + damping * F.col("c")).alias("rank"))
+
+    rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    done = 0
+    while done < max_iter:
+        for _ in range(check_every - 1):
+            rank = step(rank)
+        previous = rank.checkpoint()
+        rank = step(previous).checkpoint()
+        done += check_every
+        delta = rank.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         if delta is not None and delta < tol:
             break
     return rank
