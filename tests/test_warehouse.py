@@ -123,3 +123,23 @@ def test_silver_preview_rows_come_from_silver(spark, wh):
 
 def test_every_table_logged_once(wh):
     assert all(wh.done(t) for _, t in TABLES)
+
+
+def test_publish_fails_on_existing_target_unless_overwrite(spark, wh):
+    from tripmart.plans.publish import publish
+
+    root = tempfile.mkdtemp(prefix="run-")
+    first = {r["table_name"]: r["rows"] for r in publish(wh, root=root, database="tm_publish_check").collect()}
+    assert first["dim_time"] == 86400 and first["fact_trips"] == wh.table("fact_trips").count()
+    with pytest.raises(Exception):
+        publish(wh, root=root, database="tm_publish_check")
+    again = publish(wh, mode="overwrite", root=root, database="tm_publish_check").collect()
+    assert {r["table_name"]: r["rows"] for r in again} == first
+    parts = spark.read.parquet(os.path.join(root, "fact_trips")).columns
+    assert "vendor_id" in parts
+
+
+def test_drop_catalog_tables_is_idempotent(spark):
+    w = warehouse_for(spark, data_dir("sf0.001"))
+    w.drop_catalog_tables()
+    w.drop_catalog_tables()

@@ -36,7 +36,7 @@ from tripmart.feeds import COORDS, ZONED
 from tripmart.operators.spatial import DEFAULT_CELL, index_edge_copies, zone_index
 from tripmart.plans import dimensions as dims
 from tripmart.plans import layers
-from tripmart.sources.sinks import ensure_database, write_path
+from tripmart.sources.sinks import drop_tables, ensure_database, write_path
 from tripmart.sources.tables import input_table, read_path
 
 LOG_SCHEMA = "step string, layer string, table_name string, rows long, at timestamp"
@@ -301,6 +301,12 @@ class Warehouse:
         self.ensure("published")
         return self.report()
 
+    def drop_catalog_tables(self) -> None:
+        """Drop this run's catalog tables before a rebuild (files stay; rebuilds use overwrite)."""
+        names = [f"{self.database}.{t}" for t in DIMENSIONS + ["fact_trips", "fact_both_feeds"]]
+        names += [f"{self.gold_database}.{t}" for t in PUBLISHED]
+        drop_tables(self.spark, names)
+
     def report(self) -> DataFrame:
         log = self.log()
         rows = [(layer, t, int(log[t]["rows"])) for layer, t in TABLES if t in log]
