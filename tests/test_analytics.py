@@ -70,8 +70,22 @@ def test_pagerank_matches_dense_power_iteration(spark):
 
 
 def test_kmeans_is_a_fixed_point(spark):
-    out = graph.pickup_hotspots_kmeans(spark, data_dir("sf0.01"), k=8).toPandas()
+    from tripmart.plans.warehouse import warehouse_for
+    from tripmart.plans.zone_reports import _placed_pickups
+
+    folder = data_dir("sf0.01")
+    out = graph.pickup_hotspots_kmeans(spark, folder, k=8).toPandas().sort_values("cluster")
     assert len(out) == 8 and (out["size"] > 0).all()
+    pts = _placed_pickups(warehouse_for(spark, folder)).where("location_id IS NOT NULL").select(
+        "pickup_longitude", "pickup_latitude").toPandas().to_numpy()
+    centers = out[["center_x", "center_y"]].to_numpy()
+    d2 = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    nearest = d2.argmin(axis=1)
+    assert out["size"].sum() == len(pts)
+    for i in range(8):
+        mine = pts[nearest == i]
+        assert len(mine) == out["size"].iloc[i]
+        assert np.abs(mine.mean(axis=0) - centers[i]).max() <= 1e-7
 
 
 def test_sample_rate_per_vendor(spark):

@@ -98,31 +98,45 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
                                                    F.col("_best.d").alias("d2"))
 
 
-def pickup_hotspots_kmeans(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 11) -> DataFrame:
+def lloyd_fixed_point(points: DataFrame, centers: list[tuple[float, float]], max_iter: int = 200,
+                      tol: float = 1e-12) -> list[tuple[float, float]]:
+    """Lloyd steps until every center is the mean of the points nearest to it.
+
+    Each step is one aggregation of k rows; an empty cluster keeps its center.
+    """
+    for _ in range(max_iter):
+        stats = _assign(points, centers).groupBy("cluster").agg(F.avg("px").alias("x"), F.avg("py").alias("y")).collect()
+        moved = {r["cluster"]: (r["x"], r["y"]) for r in stats}
+        new = [moved.get(i, centers[i]) for i in range(len(centers))]
+        shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers))
+        centers = new
+        if shift < tol:
+            break
+    return centers
+
+
+def pickup_hotspots_kmeans(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 11,
+                           attempts: int = 5) -> DataFrame:
     """k pickup hotspots: k-means centers of coordinate-feed pickups that fall in a zone.
 
     Spark ML's k-means (k-means|| start) does the bulk of the work; Lloyd
     steps then run to an exact fixed point, each center the mean of the
-    points nearest to it.
+    points nearest to it (ties to the lower cluster number).  A solution with
+    an empty cluster is discarded and the search restarts from another seed.
     """
     wh = warehouse_for(spark, source_dir)
     session.checkpoint_dir(spark)
     pts = _placed_pickups(wh).where(F.col("location_id").isNotNull()).select(
         F.col("pickup_longitude").alias("px"), F.col("pickup_latitude").alias("py")).checkpoint()
     vec = VectorAssembler(inputCols=["px", "py"], outputCol="v").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=1e-12).fit(vec)
-    centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(100):
-        stats = _assign(pts, centers).groupBy("cluster").agg(F.avg("px").alias("x"), F.avg("py").alias("y")).collect()
-        moved = {r["cluster"]: (r["x"], r["y"]) for r in stats}
-        new = [moved.get(i, centers[i]) for i in range(len(centers))]
-        shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers))
-        centers = new
-        if shift < 1e-12:
+    for attempt in range(attempts):
+        model = KMeans(k=k, seed=seed + attempt, featuresCol="v", maxIter=100, tol=1e-12).fit(vec)
+        centers = lloyd_fixed_point(pts, [(float(c[0]), float(c[1])) for c in model.clusterCenters()])
+        final = _assign(pts, centers).groupBy("cluster").agg(F.count("*").alias("size"),
+                                                             F.sum("d2").alias("inertia")).collect()
+        if len(final) == len(centers):
             break
-    final = _assign(pts, centers).groupBy("cluster").agg(F.count("*").alias("size"), F.sum("d2").alias("inertia"))
-    cdf = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(centers)],
-                                "cluster int, center_x double, center_y double")
-    return cdf.join(final, "cluster", "left").select(
-        "cluster", "center_x", "center_y", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-        F.coalesce("inertia", F.lit(0.0)).alias("inertia"))
+    sizes = {r["cluster"]: (r["size"], r["inertia"]) for r in final}
+    rows = [(i, x, y, int(sizes.get(i, (0, 0.0))[0]), float(sizes.get(i, (0, 0.0))[1]))
+            for i, (x, y) in enumerate(centers)]
+    return spark.createDataFrame(rows, "cluster int, center_x double, center_y double, size bigint, inertia double")
