@@ -19,15 +19,21 @@ def publish(wh, mode: str = "errorifexists", root: str | None = None, database:
     """
     from tripmart.plans.warehouse import PUBLISHED
 
+    from concurrent.futures import ThreadPoolExecutor
+
     database = database or wh.gold_database
     ensure_database(wh.spark, database)
-    out = []
-    for name in PUBLISHED:
+
+    def one(name: str):
         location = f"{root.rstrip('/')}/{name}" if root else wh.gold_path(name)
         df = wh.read(name)
         write_table(df, f"{database}.{name}", path=location,
                     partition_by="vendor_id" if name == "fact_trips" else None, fmt=wh.fmt, mode=mode)
-        out.append((name, location, wh.spark.read.table(f"{database}.{name}").count()))
+        return name, location, wh.spark.read.table(f"{database}.{name}").count()
+
+    # The six tables are independent writes, run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(PUBLISHED)) as pool:
+        out = list(pool.map(one, PUBLISHED))
     return wh.spark.createDataFrame(out, "table_name string, location string, rows bigint")
 
 

@@ -71,6 +71,7 @@ class Warehouse:
     cell: float = DEFAULT_CELL
     _log_cache: dict | None = field(default=None, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
+    _step_locks: dict = field(default_factory=dict, repr=False)
 
     # ---------------------------------------------------------------- naming
     @property
@@ -145,12 +146,22 @@ class Warehouse:
         rows = self.read(table).count()
         self._record(step, layer, table, rows)
 
+    def _step_lock(self, step: str) -> threading.RLock:
+        with self._lock:
+            return self._step_locks.setdefault(step, threading.RLock())
+
     def ensure(self, table: str) -> None:
-        """Make sure ``table`` is written, running it (and what it needs) if not."""
+        """Make sure ``table`` is written, running it (and what it needs) if not.
+
+        Safe to call from several threads: a step is built by one of them while
+        the others wait for it.
+        """
         if self.done(table):
             return
-        builder = getattr(self, f"_build_{table}")
-        builder()
+        with self._step_lock(table):
+            if self.done(table):
+                return
+            getattr(self, f"_build_{table}")()
 
     def _build_bronze_zoned(self) -> None:
         self.started_at
@@ -284,16 +295,13 @@ class Warehouse:
         self.started_at
         ensure_database(self.spark, self.database)
         if stop_after is None:
-            # Independent steps run as concurrent Spark jobs, wave by wave.
-            waves = [
-                ["bronze_zoned", "bronze_coords", "zone_index"] + DIMENSIONS,
-                ["silver_zoned", "silver_coords"],
-                ["fact_trips"],
-            ]
-            with ThreadPoolExecutor(max_workers=4) as pool:
-                for wave in waves:
-                    for f in [pool.submit(self.ensure, t) for t in wave]:
-                        f.result()
+            # Every step starts as soon as what it needs is written; independent
+            # steps run as concurrent Spark jobs sharing the cluster.
+            steps = ["bronze_zoned", "bronze_coords", "zone_index"] + DIMENSIONS + [
+                "silver_zoned", "silver_coords", "fact_trips"]
+            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                for f in [pool.submit(self.ensure, t) for t in steps]:
+                    f.result()
         for _, table in TABLES:
             self.ensure(table)
             if stop_after == table:
