@@ -71,12 +71,12 @@ def test_pagerank_matches_dense_power_iteration(spark):
 
 def test_kmeans_is_a_fixed_point(spark):
     from tripmart.plans.warehouse import warehouse_for
-    from tripmart.plans.zone_reports import _placed_pickups
+    from tripmart.plans.zone_reports import placed_pickups
 
     folder = data_dir("sf0.01")
     out = graph.pickup_hotspots_kmeans(spark, folder, k=8).toPandas().sort_values("cluster")
     assert len(out) == 8 and (out["size"] > 0).all()
-    pts = _placed_pickups(warehouse_for(spark, folder)).where("location_id IS NOT NULL").select(
+    pts = placed_pickups(warehouse_for(spark, folder)).where("location_id IS NOT NULL").select(
         "pickup_longitude", "pickup_latitude").toPandas().to_numpy()
     centers = out[["center_x", "center_y"]].to_numpy()
     d2 = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart import session
 from tripmart.plans.warehouse import warehouse_for
-from tripmart.plans.zone_reports import _placed_pickups
+from tripmart.plans.zone_reports import placed_pickups
 
 DAMPING = 0.85
 
@@ -126,7 +126,7 @@ def pickup_hotspots_kmeans(spark: SparkSession, source_dir: str, k: int = 20, se
     """
     wh = warehouse_for(spark, source_dir)
     session.checkpoint_dir(spark)
-    pts = _placed_pickups(wh).where(F.col("location_id").isNotNull()).select(
+    pts = placed_pickups(wh).where(F.col("location_id").isNotNull()).select(
         F.col("pickup_longitude").alias("px"), F.col("pickup_latitude").alias("py")).checkpoint()
     vec = VectorAssembler(inputCols=["px", "py"], outputCol="v").transform(pts)
     for attempt in range(attempts):
