@@ -48,20 +48,58 @@ def _features(zones_pdf):
     return out
 
 
-def test_pickup_zones_match_exact_brute_force(spark):
-    folder = data_dir("sf0.01")
+def _vector_lookup(features, xs, ys):
+    """First containing feature per point: float tests, exact rationals wherever a test is close to zero."""
+    import numpy as np
+
+    out = [None] * len(xs)
+    todo = np.isfinite(xs) & np.isfinite(ys)
+    for lid, parts in features:
+        for rings in parts:
+            pts = np.array([p for r in rings for p in r], dtype=float)
+            inbox = todo & (xs > pts[:, 0].min()) & (xs < pts[:, 0].max()) & (ys > pts[:, 1].min()) & (
+                ys < pts[:, 1].max())
+            idx = np.nonzero(inbox)[0]
+            if len(idx) == 0:
+                continue
+            px, py = xs[idx][:, None], ys[idx][:, None]
+            e = np.array([(a[0], a[1], b[0], b[1]) for r in rings for a, b in zip(r[:-1], r[1:])], dtype=float)
+            ax, ay, bx, by = (e[:, k][None, :] for k in range(4))
+            t = (py - ay) * (bx - ax) - (px - ax) * (by - ay)
+            scale = np.abs(py - ay) * np.abs(bx - ax) + np.abs(px - ax) * np.abs(by - ay)
+            close = (np.abs(t) <= 1e-12 * scale).any(axis=1)
+            crosses = ((ay > py) != (by > py)) & ((t > 0) == (by > ay))
+            inside = (crosses.sum(axis=1) % 2) == 1
+            for j, i in enumerate(idx):
+                if close[j]:
+                    hit = _exact_lookup([(lid, [rings])], float(xs[i]), float(ys[i])) is not None
+                else:
+                    hit = bool(inside[j])
+                if hit:
+                    out[i] = lid
+                    todo[i] = False
+    return out
+
+
+@pytest.mark.parametrize("scale,x,y", [
+    ("sf0.01", "pickup_longitude", "pickup_latitude"),
+    ("sf0.01", "dropoff_longitude", "dropoff_latitude"),
+    ("sf0.1", "pickup_longitude", "pickup_latitude"),
+])
+def test_every_point_matches_exact_lookup(spark, scale, x, y):
+    import numpy as np
+
+    folder = data_dir(scale)
     zones = spark.read.parquet(f"{folder}/taxi_zones.parquet")
-    trips = spark.read.parquet(f"{folder}/trips_coords.parquet").select("pickup_longitude", "pickup_latitude")
-    got = assign_zone(trips, zone_index(zones), "pickup_longitude", "pickup_latitude", "zone").toPandas()
-    feats = _features(zones.toPandas())
-    sample = got.drop_duplicates(["pickup_longitude", "pickup_latitude"]).head(800)
-    for x, y, z in zip(sample.pickup_longitude, sample.pickup_latitude, sample.zone):
-        x = None if pd.isna(x) else float(x)
-        y = None if pd.isna(y) else float(y)
-        want = _exact_lookup(feats, x, y) if x is not None and y is not None and not (
-            math.isnan(x) or math.isnan(y)) else None
-        assert (None if pd.isna(z) else int(z)) == want, (x, y)
+    trips = spark.read.parquet(f"{folder}/trips_coords.parquet").select(x, y)
+    got = assign_zone(trips, zone_index(zones), x, y, "zone").toPandas()
     assert len(got) == trips.count()
+    xs = got[x].to_numpy(dtype=float, na_value=np.nan)
+    ys = got[y].to_numpy(dtype=float, na_value=np.nan)
+    want = _vector_lookup(_features(zones.toPandas()), xs, ys)
+    have = [None if pd.isna(z) else int(z) for z in got.zone]
+    bad = [(a, b, w, h) for a, b, w, h in zip(xs, ys, want, have) if w != h]
+    assert not bad, bad[:5]
 
 
 def _zone_table(spark, features):
