@@ -389,6 +389,35 @@ SELECT location_id, names, features, kept,
 FROM flagged
 """
 
+
+# Column names and kinds of the two raw trip tables, in file order.
+_ZONED_KINDS = [(c.strip(), "text" if c.strip() == "store_and_fwd_flag" else
+                 "time" if c.strip().endswith("datetime") else "number") for c in _ZONED_LAYOUT.split(",")]
+_COORDS_KINDS = [(c.strip(), "text" if c.strip() in ("vendor_id", "store_and_fwd_flag", "payment_type") else
+                  "time" if c.strip().endswith("datetime") else "number") for c in _COORDS_LAYOUT.split(",")]
+
+
+def _profile_sql(table: str, kinds) -> str:
+    parts = []
+    for name, kind in kinds + [("source_file", "text")]:
+        c = f'"{name}"'
+        if kind == "number":
+            nan = f"count(*) FILTER (WHERE isnan(CAST({c} AS DOUBLE)))"
+            zero = f"count(*) FILTER (WHERE {c} = 0 AND NOT isnan(CAST({c} AS DOUBLE)))"
+            neg = f"count(*) FILTER (WHERE {c} < 0 AND NOT isnan(CAST({c} AS DOUBLE)))"
+        else:
+            nan = zero = neg = "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {nan} AS nans, {zero} AS zeros, {neg} AS negatives, "
+            f"count(DISTINCT {c}) AS distinct_values FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+DATA_QUALITY_PROFILE = _profile_sql("trips_zoned", _ZONED_KINDS) + "\nUNION ALL " + _profile_sql(
+    "trips_coords", _COORDS_KINDS)
+
+
 # Query name -> statement.
 BY_QUERY = {
     "vendor_tip_ranking": VENDOR_TIP_RANKING,
@@ -418,4 +447,5 @@ BY_QUERY = {
     "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
     "bronze_redelivery_merge": BRONZE_REDELIVERY_MERGE,
     "zone_catalog_audit": ZONE_CATALOG_AUDIT,
+    "data_quality_profile": DATA_QUALITY_PROFILE,
 }
