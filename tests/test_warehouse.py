@@ -143,3 +143,15 @@ def test_drop_catalog_tables_is_idempotent(spark):
     w = warehouse_for(spark, data_dir("sf0.001"))
     w.drop_catalog_tables()
     w.drop_catalog_tables()
+
+
+def test_odd_tables_keep_the_warehouse_invariants(spark):
+    folder = data_dir("odd")
+    w = warehouse_for(spark, folder)
+    w.run()
+    rejected = audits.rejected_trips(spark, folder).count()
+    assert w.table("fact_trips").count() + rejected == w.table("bronze_zoned").count()
+    assert all(r["missing"] == 0 for r in audits.fact_key_integrity(spark, folder).collect())
+    assert all(r["ok"] for r in audits.schema_conformance_check(spark, folder).collect())
+    ids = w.table("fact_trips").agg(F.count("trip_id"), F.count_distinct("trip_id")).first()
+    assert ids[0] == ids[1]
