@@ -53,18 +53,41 @@ def incremental_bronze(spark: SparkSession, root: str, feed) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in feed.bronze_schema().fields])
 
 
-def ingest_round(spark: SparkSession, inventory: DataFrame, trips: dict[str, DataFrame], root: str,
+def rows_from_tables(trips: dict[str, DataFrame]):
+    """A round reader over tables of delivered rows keyed by ``source_file``."""
+
+    def read(files: DataFrame, feed) -> DataFrame:
+        wanted = files.select(F.col("file_path").alias("source_file"))
+        return trips[feed.name].join(wanted, "source_file", "left_semi")
+
+    return read
+
+
+def rows_from_csv(spark: SparkSession, landing_root: str):
+    """A round reader that opens only the round's own landing CSVs."""
+    from tripmart.sources.landing import read_feed_csv
+
+    def read(files: DataFrame, feed) -> DataFrame:
+        rows = read_feed_csv(spark, files, landing_root, feed, relative=True)
+        return rows.withColumnRenamed("file_name", "source_file")
+
+    return read
+
+
+def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
                  cutoff: _dt.datetime, created_on: _dt.datetime | None = None) -> int:
     """Ingest every file arrived by ``cutoff`` and not yet committed; return the number of files.
 
-    ``trips`` maps a feed name to its delivered rows (with ``source_file``).
+    ``trips`` reads the delivered rows of a round's files: a function of
+    (files, feed) such as :func:`rows_from_csv`, or a dict of tables keyed by
+    feed name (see :func:`rows_from_tables`).
     """
+    reader = rows_from_tables(trips) if isinstance(trips, dict) else trips
     log_path = posixpath.join(root, "_ingest_log")
     created_on = created_on or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     round_id = cutoff.strftime("%Y%m%dT%H%M%S%f")
     done = _committed(spark, log_path).select("file_path")
-    new = inventory.where(F.col("arrived_at") <= F.lit(cutoff)).join(done, "file_path", "left_anti").select(
-        "file_path", "feed")
+    new = inventory.where(F.col("arrived_at") <= F.lit(cutoff)).join(done, "file_path", "left_anti")
     new = new.cache()
     if new.limit(1).count() == 0:
         new.unpersist()
@@ -74,14 +97,13 @@ def ingest_round(spark: SparkSession, inventory: DataFrame, trips: dict[str, Dat
     for name, feed in FEEDS.items():
         if name not in feeds_with_files:
             continue
-        files = new.where(F.col("feed") == name).select(F.col("file_path").alias("source_file"))
-        rows = trips[name].join(files, "source_file", "left_semi")
-        out = layers.bronze(rows, feed, created_on)
+        files = new.where(F.col("feed") == name)
+        out = layers.bronze(reader(files, feed), feed, created_on)
         target = posixpath.join(root, f"bronze_{name}", f"round={round_id}")
         write_path(out, target, feed.vendor, "parquet", "overwrite")
         written = read_path(spark, target, feed.bronze_schema()).groupBy(F.col("file_name").alias("file_path")).agg(
             F.count("*").alias("ingested_rows"))
-        counts.append(files.select(F.col("source_file").alias("file_path")).join(written, "file_path", "left")
+        counts.append(files.select("file_path").join(written, "file_path", "left")
                       .select("file_path", F.lit(name).alias("feed"),
                               F.coalesce("ingested_rows", F.lit(0)).cast("bigint").alias("ingested_rows")))
     entries = reduce(DataFrame.unionByName, counts).select(

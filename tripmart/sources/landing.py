@@ -28,12 +28,14 @@ CSV_OPTIONS = {
 }
 
 
-def read_feed_csv(spark: SparkSession, inventory: DataFrame, landing_root: str, feed: Feed) -> DataFrame:
+def read_feed_csv(spark: SparkSession, inventory: DataFrame, landing_root: str, feed: Feed,
+                  relative: bool = False) -> DataFrame:
     """All landing CSVs of one feed as delivered rows, in the feed's layout plus ``file_name``.
 
     ``inventory`` lists the delivered files (file_path relative to
     ``landing_root``, feed, header_line).  A column a file lacks reads as
-    null; columns outside the layout are ignored.
+    null; columns outside the layout are ignored.  ``file_name`` is the full
+    path of the row's file, or with ``relative`` its inventory path.
     """
     groups = (
         inventory.where(F.col("feed") == feed.name)
@@ -48,7 +50,15 @@ def read_feed_csv(spark: SparkSession, inventory: DataFrame, landing_root: str,
         cols = [
             (F.col(f"`{c}`") if c in header else F.lit(None)).cast(feed.types[c]).alias(c) for c in feed.layout
         ]
-        parts.append(df.select(*cols, F.col("_metadata.file_path").alias("file_name")))
+        file_name = F.col("_metadata.file_path")
+        if relative:
+            # Every file of the root is rendered with the same prefix; learn it from one file.
+            sample = df.select(F.col("_metadata.file_path").alias("p")).limit(1).collect()
+            if sample:
+                rendered = sample[0]["p"]
+                known = next(p for p in g["paths"] if rendered.endswith(p))
+                file_name = F.substring(file_name, len(rendered) - len(known) + 1, 1 << 30)
+        parts.append(df.select(*cols, file_name.alias("file_name")))
     if not parts:
         schema = ", ".join(f"`{c}` {feed.types[c].simpleString()}" for c in feed.layout)
         return spark.createDataFrame([], f"{schema}, file_name string")
