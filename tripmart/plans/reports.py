@@ -316,3 +316,27 @@ def zone_travel_time_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
         *[agg[k] for k in keys], "trips", "avg_s", "median_s",
         (F.col("_dist") / (F.col("_secs") / 3600.0)).alias("avg_mph"),
     )
+
+
+def tip_rate_by_zone_and_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip over fare per pickup zone and hour of day, over card-paid fact trips.
+
+    Tips are recorded only for card trips, so the rate uses card trips
+    (payment code 1) alone.  Columns: pickup_location_id, hour, trips (all
+    fact trips), card_trips, tip_rate (card tips over card fares, both in
+    whole cents; null when those fares sum to 0) and avg_card_tip.
+    """
+    wh = warehouse_for(spark, source_dir)
+    nat = wh.natural_fact("pickup_location_id", "pickup_time", "payment_type")
+    card = F.col("payment_type") == 1
+    agg = nat.groupBy("pickup_location_id", F.substring("pickup_time", 1, 2).cast("int").alias("hour")).agg(
+        F.count("*").alias("trips"),
+        F.count_if(card).alias("card_trips"),
+        F.sum(F.when(card, cents(F.col("tip_amount")))).alias("_tip_c"),
+        F.sum(F.when(card, cents(F.col("fare_amount")))).alias("_fare_c"),
+        F.avg(F.when(card, F.col("tip_amount"))).alias("avg_card_tip"),
+    )
+    return agg.select(
+        "pickup_location_id", "hour", "trips", "card_trips",
+        F.when(F.col("_fare_c") != 0, F.col("_tip_c") / F.col("_fare_c")).alias("tip_rate"), "avg_card_tip",
+    )

@@ -418,6 +418,16 @@ DATA_QUALITY_PROFILE = _profile_sql("trips_zoned", _ZONED_KINDS) + "\nUNION ALL
     "trips_coords", _COORDS_KINDS)
 
 
+TIP_RATE_BY_ZONE_AND_HOUR = "WITH " + _FACT + f"""
+SELECT pickup_location_id, CAST(substr(pickup_time, 1, 2) AS INTEGER) AS hour, count(*) AS trips,
+       count(*) FILTER (WHERE payment_type = 1) AS card_trips,
+       CASE WHEN sum({_cents('fare_amount')}) FILTER (WHERE payment_type = 1) <> 0
+            THEN sum({_cents('tip_amount')}) FILTER (WHERE payment_type = 1)
+                 / sum({_cents('fare_amount')}) FILTER (WHERE payment_type = 1) END AS tip_rate,
+       avg(tip_amount) FILTER (WHERE payment_type = 1) AS avg_card_tip
+FROM fact GROUP BY 1, 2
+"""
+
 # Query name -> statement.
 BY_QUERY = {
     "vendor_tip_ranking": VENDOR_TIP_RANKING,
@@ -448,4 +458,5 @@ BY_QUERY = {
     "bronze_redelivery_merge": BRONZE_REDELIVERY_MERGE,
     "zone_catalog_audit": ZONE_CATALOG_AUDIT,
     "data_quality_profile": DATA_QUALITY_PROFILE,
+    "tip_rate_by_zone_and_hour": TIP_RATE_BY_ZONE_AND_HOUR,
 }
