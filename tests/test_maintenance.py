@@ -64,3 +64,23 @@ def test_month_replace_touches_only_given_months(spark):
         .where(F.trunc("date", "month") != F.lit(dt.date(2019, 3, 1))).select("trip_id").collect())
     assert other_ids == other_after
     assert after.count() == wh.table("fact_trips").count()
+
+
+def test_month_without_silver_rows_ends_empty(spark):
+    folder = data_dir("sf0.01")
+    wh = warehouse_for(spark, folder)
+    maintenance.fact_month_replace(spark, folder, ["2019-03-01"])
+    # A month whose trips all leave silver: hide March from the reload by
+    # pointing the warehouse's silver at a copy without it.
+    path = wh.path("silver_zoned")
+    march = F.trunc("pickup_date", "month") == F.lit(dt.date(2019, 3, 1))
+    without = tempfile.mkdtemp(prefix="run-")
+    wh.table("silver_zoned").where(~march).write.mode("overwrite").partitionBy("vendor_id").parquet(without)
+    original = wh.path
+    wh.path = lambda t: without if t == "silver_zoned" else original(t)
+    try:
+        out = maintenance.fact_month_replace(spark, folder, ["2019-03-01"]).collect()
+    finally:
+        del wh.path
+    assert out[0]["rows_before"] > 0 and out[0]["rows_after"] == 0
+    assert original("silver_zoned") == path

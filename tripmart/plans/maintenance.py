@@ -190,8 +190,8 @@ def replace_months(wh, months) -> DataFrame:
     """Reload the given pickup months of the month-partitioned fact from silver.
 
     Dynamic partition overwrite replaces exactly the months the fresh rows
-    fall in; a month of ``months`` for which silver has no rows any more
-    keeps its old partition.
+    fall in; a month of ``months`` whose silver rows are all gone has its
+    partition folder (written by this warehouse run) replaced by an empty one.
     """
     spark = wh.spark
     path = _monthly_path(wh)
@@ -207,13 +207,19 @@ def replace_months(wh, months) -> DataFrame:
     silver = wh.table("silver_zoned").where(month_start(F.col("pickup_date")).isin(
         [_dt.date.fromisoformat(m) for m in months]))
     fresh = dims.fact_trips(silver, wh.dimension_frames(), wh.dimension_rows())
-    fresh = _fact_with_month(wh, fresh)
+    fresh = _fact_with_month(wh, fresh).cache()
+    fresh_months = {r[0] for r in fresh.select("pickup_month").distinct().collect()}
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         fresh.write.format(wh.fmt).mode("overwrite").partitionBy("pickup_month").save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    fresh.unpersist()
+    empty = spark.createDataFrame([], schemas.FACT_TRIPS)
+    for r in before:
+        if r["pickup_month"] not in fresh_months:
+            empty.write.format(wh.fmt).mode("overwrite").save(f"{path}/pickup_month={r['pickup_month'].isoformat()}")
     after = counts().collect()
     b = {r["pickup_month"]: r["n"] for r in before}
     a = {r["pickup_month"]: r["n"] for r in after}
