@@ -98,3 +98,34 @@ def test_sample_rate_per_vendor(spark):
     k = {r[0]: r[1] for r in got.groupBy("VendorID").count().collect()}
     for v, cnt in n.items():
         assert abs(k.get(v, 0) - 0.1 * cnt) <= 4 * (cnt * 0.1 * 0.9) ** 0.5 + 1
+
+
+def test_speed_outliers_lie_outside_their_pair_fences(spark):
+    from tripmart.plans import reports
+
+    out = reports.trip_speed_outliers(spark, data_dir("sf0.01")).toPandas()
+    assert len(out) > 0
+    assert ((out.speed_mph < out.low) | (out.speed_mph > out.high)).all()
+    assert out.trip_id.is_unique
+    assert (out.duration_s.between(1, 86400)).all()
+
+    # Brute force: sorted speeds per pair, nearest-rank quartiles, the same fences.
+    import math
+
+    from tripmart.functions import duration_seconds
+    from tripmart.plans.warehouse import warehouse_for
+
+    nat = warehouse_for(spark, data_dir("sf0.01")).natural_fact()
+    d = duration_seconds(F.col("pickup_date"), F.col("pickup_time"), F.col("dropoff_date"), F.col("dropoff_time"))
+    pdf = nat.select("trip_id", "pickup_location_id", "dropoff_location_id", "trip_distance", d.alias("s")).where(
+        F.col("s").between(1, 86400)).toPandas()
+    pdf["speed"] = pdf.trip_distance.astype(float) / (pdf.s / 3600.0)
+    want = set()
+    for _, g in pdf.groupby(["pickup_location_id", "dropoff_location_id"]):
+        if len(g) < 20:
+            continue
+        v = np.sort(g.speed.to_numpy())
+        q1, q3 = v[math.ceil(0.25 * len(v)) - 1], v[math.ceil(0.75 * len(v)) - 1]
+        low, high = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+        want |= set(g.trip_id[(g.speed < low) | (g.speed > high)])
+    assert set(out.trip_id) == want

@@ -340,3 +340,33 @@ def tip_rate_by_zone_and_hour(spark: SparkSession, source_dir: str) -> DataFrame
         "pickup_location_id", "hour", "trips", "card_trips",
         F.when(F.col("_fare_c") != 0, F.col("_tip_c") / F.col("_fare_c")).alias("tip_rate"), "avg_card_tip",
     )
+
+
+def trip_speed_outliers(spark: SparkSession, source_dir: str, min_trips: int = 20, fence: float = 3.0,
+                        accuracy: int = 10_000) -> DataFrame:
+    """Fact trips whose average speed is far outside their zone pair's usual range.
+
+    Speed is trip_distance over the pickup-to-dropoff time, for trips of 1 to
+    86,400 seconds.  Per (pickup, dropoff) zone pair with at least
+    ``min_trips`` such trips, quartiles come from ``percentile_approx`` (a
+    mergeable sketch per pair, so a busy pair never lands whole in one
+    task); a trip is an outlier below q1 - fence * IQR or above
+    q3 + fence * IQR.  These trips pass the silver rules, so this is a
+    quality screen on top of them.
+    """
+    wh = warehouse_for(spark, source_dir)
+    nat = wh.natural_fact("pickup_location_id", "dropoff_location_id", "pickup_date", "pickup_time",
+                          "dropoff_date", "dropoff_time")
+    d = duration_seconds(F.col("pickup_date"), F.col("pickup_time"), F.col("dropoff_date"), F.col("dropoff_time"))
+    trips = nat.select(
+        "trip_id", "pickup_location_id", "dropoff_location_id", "pickup_date", "pickup_time", "trip_distance",
+        d.alias("duration_s"),
+    ).where(F.col("duration_s").between(1, 86400)).withColumn(
+        "speed_mph", F.col("trip_distance").cast("double") / (F.col("duration_s") / 3600.0))
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    q = trips.groupBy(*pair).agg(
+        F.count("*").alias("_n"), F.percentile_approx("speed_mph", [0.25, 0.75], accuracy).alias("_q"))
+    bounds = q.where(F.col("_n") >= min_trips).select(
+        *pair, (F.col("_q")[0] - fence * (F.col("_q")[1] - F.col("_q")[0])).alias("low"),
+        (F.col("_q")[1] + fence * (F.col("_q")[1] - F.col("_q")[0])).alias("high"))
+    return trips.join(bounds, pair).where((F.col("speed_mph") < F.col("low")) | (F.col("speed_mph") > F.col("high")))
