@@ -66,3 +66,24 @@ def test_unmatched_point_rate(spark):
     months = pd.to_datetime(raw.pickup_datetime, utc=True).dt.tz_convert(None).dt.to_period("M").value_counts()
     assert sorted(months.to_numpy()) == sorted(got.trips.to_numpy())
     assert np.allclose(got.pickup_unmatched_share, got.pickup_unmatched / got.trips)
+
+
+def test_fact_both_feeds_counts(spark, silver):
+    from tripmart.plans.layer_jobs import fact_both_feeds
+
+    folder = data_dir("sf0.01")
+    wh = warehouse_for(spark, folder)
+    got = fact_both_feeds(spark, folder)
+    by_feed = {r.feed: r["count"] for r in got.groupBy("feed").count().collect()}
+    assert by_feed["zoned"] == wh.table("fact_trips").count()
+    _, c = silver
+    ids = {r.location_id for r in wh.table("dim_location").collect()}
+    vendor = c.vendor_id.str.strip().str.upper().isin(["CMT", "VTS", "UNKNOWN"])
+    pay = c.payment_type.str.strip().str.upper().isin(["CRD", "CSH", "DIS", "UNK", "NOC"])
+    years = pd.to_datetime(c.pickup_date).dt.year.isin([2014, 2019]) & pd.to_datetime(
+        c.dropoff_date).dt.year.isin([2014, 2019])
+    zones = c.pickup_location_id.isin(ids) & c.dropoff_location_id.isin(ids)
+    assert by_feed["coords"] == int((vendor & pay & years & zones).sum())
+    n = got.agg(F.count("trip_id"), F.count_distinct("trip_id")).first()
+    assert n[0] == n[1]
+    assert got.where("feed = 'coords'").where(F.col("extra").isNotNull()).count() == 0
