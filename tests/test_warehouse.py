@@ -155,3 +155,25 @@ def test_odd_tables_keep_the_warehouse_invariants(spark):
     assert all(r["ok"] for r in audits.schema_conformance_check(spark, folder).collect())
     ids = w.table("fact_trips").agg(F.count("trip_id"), F.count_distinct("trip_id")).first()
     assert ids[0] == ids[1]
+
+
+def test_schema_report_flags_drift(spark):
+    from tripmart.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-"))
+    w.run()
+    # Rewrite silver with total_amount as double and extra moved ahead of file_name.
+    silver = w.read("silver_zoned")
+    cols = [c for c in silver.columns if c not in ("total_amount", "extra")]
+    drifted = silver.select(*cols[:-2], F.col("total_amount").cast("double"), "extra", *cols[-2:])
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
+    drifted.write.partitionBy("vendor_id").parquet(target)
+    original = w.path
+    w.path = lambda t: target if t == "silver_zoned" else original(t)
+    try:
+        bad = {(r.table_name, r.column_name) for r in audits.schema_report(w).collect() if not r.ok}
+    finally:
+        del w.path
+    assert ("silver_zoned", "total_amount") in bad
+    assert ("silver_zoned", "extra") in bad
+    assert all(t == "silver_zoned" for t, _ in bad)

@@ -287,12 +287,26 @@ def landing_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every written layer table's columns and types against its declared schema.
+    """Every written layer table's columns and types against its declared schema."""
+    return schema_report(warehouse_for(spark, source_dir))
+
+
+# Layer tables written partitioned, and their partition column.
+PARTITION_COLUMNS = {
+    "bronze_zoned": ZONED.vendor,
+    "bronze_coords": COORDS.vendor,
+    "silver_zoned": "vendor_id",
+    "silver_coords": "vendor_id",
+}
+
+
+def schema_report(wh) -> DataFrame:
+    """Columns and types of a run's layer tables, as stored, against their declarations.
 
     Tables are read back as stored (partition columns included) and compared
     on metadata only; partition columns are placed at their declared position.
     """
-    wh = warehouse_for(spark, source_dir)
+    spark = wh.spark
     rows = []
     for _, table in TABLES:
         wh.ensure(table)
@@ -300,7 +314,12 @@ def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
         declared = schemas.DECLARED[table]
         names = [f.name.strip().lower() for f in declared.fields]
         act = {f.name.strip().lower(): f for f in actual.fields}
-        order = [n for n in names if n in act] + [n for n in act if n not in names]
+        # Stored order, except that a partition column (read back last) counts
+        # at its declared position.
+        part = PARTITION_COLUMNS.get(table, "").lower()
+        order = [f.name.strip().lower() for f in actual.fields if f.name.strip().lower() != part]
+        if part in act:
+            order.insert(names.index(part) if part in names else len(order), part)
         for n in dict.fromkeys(names + order):
             d = next((f for f in declared.fields if f.name.strip().lower() == n), None)
             a = act.get(n)
