@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.texts import SLICE
+from tripmart.session import checkpoint_dir
 
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -205,13 +206,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     lose their text if it has ``length`` bytes or more.
     """
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    rows = given.withColumn("row", F.xxhash64("id", "text")).repartition("row")
-    parse = rows.select("row", "text").mapInArrow(_parse(length), "row long, place long, trigger long, phrase long")
+    checkpoint_dir(docs.sparkSession)
+    given = given.withColumn("row", F.xxhash64("id", "text"))
+    rows = given.repartition("row")
+    parse = given.select("row", "text").mapInArrow(_parse(length), "row long, place long, trigger long, phrase long")
 
     # Phrases whose trigger occurs once hold no repeated string.
     shared = parse.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
     shared = shared.where("n > 1").select("trigger", (F.col("low") == F.col("high")).alias("same"))
-    found = parse.join(shared, "trigger")
+    found = parse.join(shared, "trigger").checkpoint()
     mixed = found.where("not same")
     dictionary = mixed.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("at"))
     span = [F.shiftright("place", 16).alias("begin"), (F.shiftright("place", 16) + F.col("place").bitwiseAND(0xFFFF) + length - 1).alias("end")]
