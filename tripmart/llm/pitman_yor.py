@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.llm.texts import SLICE
 from tripmart.session import checkpoint_dir
@@ -187,7 +188,8 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
     columns = [top.column("word").to_numpy(), top.column("count").to_numpy(), np.stack([top.column(c).to_numpy() for c in LOGS], 1)]
     shared = docs.sparkSession.sparkContext.broadcast(columns)
     norm, unseen = float(np.log10(total + size + 1)), rooms.unseen()
-    names = ["row", "word", "class", "n_tokens", "n_known", "base_score", "score"]
+    id_type = docs.schema[id_col].dataType
+    names = ["row", "id", "word", "class", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts, logs = shared.value
@@ -202,16 +204,18 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
                 sums = [np.bincount(owner[known], w, len(sizes)) for w in (None, np.log10(counts[found] + 1.0) - norm, logs[found, classes[known]])]
                 rest = ~known
                 blank = pa.nulls(len(sizes), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(rows), blank, blank, pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), blank, blank, pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
                 n = int(rest.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(rows[owner[rest]]), pa.array(hashes[rest]), pa.array(classes[rest]), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[owner[rest]]), pa.nulls(n, part.column("id").type), pa.array(hashes[rest]), pa.array(classes[rest]), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
 
-    numbered = given.select("id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.select("row", "text").mapInArrow(run, "row long, word long, class long, n_tokens long, n_known long, base_score double, score double")
+    kinds = [T.LongType(), id_type, *[T.LongType()] * 4, *[T.DoubleType()] * 2]
+    schema = T.StructType([T.StructField(name, kind) for name, kind in zip(names, kinds)])
+    numbered = given.select("id", "text", F.monotonically_increasing_id().alias("row"))  # the number travels with its parts
+    parts = numbered.mapInArrow(run, schema)
     rare = parts.where("word is not null").select("row", "word", "class").join(model, "word", "left")
     log = F.coalesce(F.element_at(F.array(*LOGS), (F.col("class") + 1).cast("int")).cast("double"), F.element_at(F.array(*map(F.lit, unseen.tolist())), (F.col("class") + 1).cast("int")))
     count = F.coalesce("count", F.lit(0))
-    settled = rare.select("row", F.lit(0).cast("long").alias("n_tokens"), (count > 0).cast("long").alias("n_known"), (F.log10(count + 1.0) - norm).alias("base_score"), log.alias("score"))
-    whole = parts.where("word is null").select("row", "n_tokens", "n_known", "base_score", "score").unionByName(settled)
-    sums = whole.groupBy("row").agg(*[F.sum(c).alias(c) for c in names[3:]])
-    return numbered.select("id", "row").join(sums, "row").select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    settled = rare.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"), (count > 0).cast("long").alias("n_known"), (F.log10(count + 1.0) - norm).alias("base_score"), log.alias("score"))
+    whole = parts.where("word is null").select("row", "id", "n_tokens", "n_known", "base_score", "score").unionByName(settled)
+    sums = whole.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *[F.sum(c).alias(c) for c in names[4:]])
+    return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
