@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tripmart import schemas
 from tripmart.feeds import COORDS, ZONED
 from tripmart.functions import cents, duration_seconds, month_start
+from tripmart.operators.cleaning import keep_first
 from tripmart.plans.warehouse import TABLES, warehouse_for
 from tripmart.sources.sinks import write_path
 from tripmart.sources.zones import zone_features
@@ -135,10 +136,10 @@ def late_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = wh.input(ZONED.table).select("source_file", F.col(ZONED.pickup).alias("pickup")).unionByName(
         wh.input(COORDS.table).select("source_file", F.col(COORDS.pickup).alias("pickup"))
     )
+    trips = trips.withColumn("m", file_month(F.col("source_file")))
     start = F.to_timestamp(F.col("m"))
     after = F.to_timestamp(F.add_months(F.col("m"), 1))
-    joined = trips.join(F.broadcast(files.select(F.col("file_path").alias("source_file"), "m")), "source_file")
-    per_file = joined.groupBy("source_file").agg(
+    per_file = trips.groupBy("source_file").agg(
         F.count("*").alias("rows"),
         F.sum(F.when(F.col("pickup") < start, 1).otherwise(0)).alias("late_rows"),
         F.sum(F.when(F.col("pickup") >= after, 1).otherwise(0)).alias("early_rows"),
@@ -346,7 +347,7 @@ def zone_catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = per_id.join(shared.withColumn("_shared", F.lit(True)), "location_id", "left").where(
         (F.size("features") > 1) | (F.size("names") > 1) | F.col("_shared").isNotNull()
     )
-    kept_ids = wh.table("dim_location").select("location_id", F.lit(True).alias("kept"))
+    kept_ids = keep_first(f, ["zone"], "feature_pos").select("location_id", F.lit(True).alias("kept")).distinct()
     flagged = flagged.join(F.broadcast(kept_ids), "location_id", "left").withColumn(
         "kept", F.coalesce("kept", F.lit(False))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import session
+from tripmart.operators.joins import sized_broadcast
 from tripmart.plans.warehouse import warehouse_for
 from tripmart.plans.zone_reports import placed_pickups
 
@@ -44,7 +45,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
     sinks = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").select(
         F.col("node").alias("src"), F.lit(None).cast(nodes.schema["node"].dataType).alias("dst"), F.lit(1.0).alias("p"))
-    links = F.broadcast(shares.unionByName(selves).unionByName(sinks).checkpoint())
+    links = sized_broadcast(shares.unionByName(selves).unionByName(sinks).checkpoint())
     base = (1 - damping) / n
     everything = Window.partitionBy()
 
@@ -66,9 +67,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
         done += check_every
         delta = rank.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return rank
+        if delta is None or delta < tol:
+            return rank
+    raise RuntimeError(f"ranks still move by {delta} after {done} steps")
 
 
 def zone_flow_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,8 +112,8 @@ def lloyd_fixed_point(points: DataFrame, centers: list[tuple[float, float]], max
         shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers))
         centers = new
         if shift < tol:
-            break
-    return centers
+            return centers
+    raise RuntimeError(f"centers still move by {shift} after {max_iter} steps")
 
 
 def pickup_hotspots_kmeans(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 11,

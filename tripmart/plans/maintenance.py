@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -26,7 +27,7 @@ from tripmart.feeds import COORDS, FEEDS, ZONED
 from tripmart.functions import month_start
 from tripmart.plans import dimensions as dims
 from tripmart.plans import layers
-from tripmart.plans.warehouse import warehouse_for
+from tripmart.plans.warehouse import LOG_INSTANT, warehouse_for
 from tripmart.sources.sinks import write_path
 from tripmart.sources.tables import read_path
 
@@ -85,7 +86,7 @@ def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
     reader = rows_from_tables(trips) if isinstance(trips, dict) else trips
     log_path = posixpath.join(root, "_ingest_log")
     created_on = created_on or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    round_id = cutoff.strftime("%Y%m%dT%H%M%S%f")
+    round_id = f"{cutoff:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"  # its own folder: a committed round is never overwritten
     done = _committed(spark, log_path).select("file_path")
     new = inventory.where(F.col("arrived_at") <= F.lit(cutoff)).join(done, "file_path", "left_anti")
     new = new.cache()
@@ -110,7 +111,7 @@ def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
         "file_path", "feed", "ingested_rows", F.lit(created_on).cast("timestamp").alias("created_on"),
         F.lit(round_id).alias("round"))
     n = entries.count()
-    entries.coalesce(1).write.mode("append").json(log_path)  # the commit
+    entries.coalesce(1).write.mode("append").option("timestampFormat", LOG_INSTANT).json(log_path)  # the commit
     new.unpersist()
     return n
 
@@ -209,12 +210,7 @@ def replace_months(wh, months) -> DataFrame:
     fresh = dims.fact_trips(silver, wh.dimension_frames(), wh.dimension_rows())
     fresh = _fact_with_month(wh, fresh).cache()
     fresh_months = {r[0] for r in fresh.select("pickup_month").distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.write.format(wh.fmt).mode("overwrite").partitionBy("pickup_month").save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    fresh.write.format(wh.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month").save(path)
     fresh.unpersist()
     empty = spark.createDataFrame([], schemas.FACT_TRIPS)
     for r in before:

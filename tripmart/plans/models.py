@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import duration_seconds
@@ -96,30 +96,46 @@ def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
                                        F.col("dropoff_time"))
     ).where(F.col("duration_s").between(1, 86400)).withColumn("label", F.col("duration_s").cast("double"))
     train, test = _split(s)
-    feats = ["f_dist", "f_hour", "f_minute", "f_weekday", "f_pu", "f_do", "f_vendor", "f_pax", "f_pay"]
+    feats = ["f_dist", "f_hour", "f_minute", "f_weekday", "f_pu", "f_do", "f_vendor", "f_pax"]
     scored = fit_and_score(train, test, feats, "label", "predicted_s")
     return scored.select("pickup_date", "pickup_time", "pickup_location_id", "dropoff_location_id",
                          F.col("duration_s").cast("bigint"), F.col("predicted_s").cast("double"))
 
 
-def zone_demand_forecast(spark: SparkSession, source_dir: str, weeks: int = 8) -> DataFrame:
-    """Hourly pickups per zone for the week after the history ends.
+def busy_span(days: DataFrame) -> tuple[_dt.date, _dt.date]:
+    """First and last day of (day, trips) with at least a tenth of a typical trip's day, which leaves out stray dates."""
+    total = F.sum("trips").over(Window.partitionBy())
+    running = F.sum("trips").over(Window.orderBy("trips", "day"))
+    typical = days.where("day is not null").withColumn("_half", running * 2 >= total).where("_half").agg(F.min("trips")).first()[0] or 0
+    return tuple(days.where(F.col("trips") * 10 >= typical).agg(F.min("day"), F.max("day")).first())
 
-    Seasonal-profile forecast: the mean pickups of the same weekday and hour
-    over the last ``weeks`` full weeks of zone-id silver history.  Returns
-    pickup_location_id, hour_start, weekday, hour and forecast_trips.
+
+def demand_forecast(trips: DataFrame) -> DataFrame:
+    """Hourly pickups of every zone in the week after the history of (pickup_location_id, pickup_date, pickup_time).
+
+    A zone's forecast for an hour is its mean over the same weekday and hour of the
+    whole history; hours in which a zone never had a pickup are forecast as zero.
     """
-    wh = warehouse_for(spark, source_dir)
-    s = wh.table("silver_zoned").where(F.year("pickup_date") == 2019)
-    end = s.agg(F.max("pickup_date")).first()[0]
-    first = end - _dt.timedelta(days=7 * weeks - 1)
-    recent = s.where(F.col("pickup_date").between(F.lit(first), F.lit(end)))
-    hour = F.substring("pickup_time", 1, 2).cast("int")
-    profile = recent.groupBy("pickup_location_id", F.dayofweek("pickup_date").alias("dow"), hour.alias("hour")).agg(
-        (F.count("*") / F.lit(float(weeks))).alias("forecast_trips"))
-    begin = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
-    ahead = spark.range(0, 7 * 24, 1, 1).select(
-        (F.lit(begin).cast("timestamp") + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("hour_start"))
-    ahead = ahead.select("hour_start", F.dayofweek("hour_start").alias("dow"), F.hour("hour_start").alias("hour"))
-    return profile.join(F.broadcast(ahead), ["dow", "hour"]).select(
-        "pickup_location_id", "hour_start", ((F.col("dow") + 5) % 7 + 1).alias("weekday"), "hour", "forecast_trips")
+    daily = trips.groupBy(F.col("pickup_date").alias("day")).agg(F.count("*").alias("trips"))
+    first, last = busy_span(daily)
+    if last is None:
+        return trips.sparkSession.createDataFrame([], "pickup_location_id int, hour_start timestamp, weekday int, hour int, forecast_trips double")
+    history = trips.where(F.col("pickup_date").between(F.lit(first), F.lit(last)))
+    slot = (F.datediff("pickup_date", F.lit(last)) - 1) % 7
+    ahead = F.when(slot < 0, slot + 7).otherwise(slot) * 24 + F.substring("pickup_time", 1, 2).cast("int")
+    profile = history.groupBy("pickup_location_id", ahead.alias("ahead")).agg(F.count("*").alias("trips"))
+    # Weeks back from the last day in which the same weekday lies in the history.
+    days = (last - first).days + 1
+    weeks = F.floor((days - 7 + F.floor(F.col("ahead") / 24)) / 7) + 1
+    zones = profile.select("pickup_location_id").distinct().select("pickup_location_id", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("ahead"))
+    begin = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
+    start = F.lit(begin).cast("timestamp") + F.make_dt_interval(hours=F.col("ahead").cast("int"))
+    filled = zones.join(profile, ["pickup_location_id", "ahead"], "left").withColumn("hour_start", start)
+    return filled.select(
+        "pickup_location_id", "hour_start", ((F.dayofweek("hour_start") + 5) % 7 + 1).alias("weekday"), F.hour("hour_start").alias("hour"),
+        F.coalesce(F.col("trips") / F.greatest(weeks, F.lit(1)), F.lit(0.0)).alias("forecast_trips"))
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly pickups per zone for the week after the zone-id trip history ends."""
+    return demand_forecast(warehouse_for(spark, source_dir).table("silver_zoned"))

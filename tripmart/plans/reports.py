@@ -45,9 +45,9 @@ def vendor_tip_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rank_by_average_tip(per_vendor: DataFrame) -> DataFrame:
-    """vendor_name, trips, avg_tip, tip_rank from (vendor_name, trips, tip_cents)."""
-    avg = (F.col("tip_cents") / (F.col("trips") * 100.0))
-    ranked = per_vendor.where(F.col("trips") > 0).withColumn("avg_tip", avg)
+    """vendor_name, trips, avg_tip, tip_rank from (vendor_name, trips, tip_cents); vendors without any tip value come last."""
+    avg = F.when(F.col("trips") > 0, F.col("tip_cents") / (F.col("trips") * 100.0))
+    ranked = per_vendor.withColumn("avg_tip", avg)
     return ranked.select(
         "vendor_name", F.col("trips").cast("bigint").alias("trips"), "avg_tip",
         F.rank().over(Window.orderBy(F.desc("avg_tip"))).cast("int").alias("tip_rank"),

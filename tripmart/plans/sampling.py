@@ -49,8 +49,10 @@ def stratified_trip_sample(spark: SparkSession, source_dir: str, fraction: float
     """Raw zone-id trips, each kept independently with probability ``fraction``.
 
     The same fraction applies to every vendor stratum (null included), so
-    every stratum is sampled at the same rate.  The same seed on the same
-    input files gives the same rows.
+    every stratum is sampled at the same rate.  A row is drawn by its file and
+    its place in it, so the same seed on the same input files gives the same
+    rows however the files are split among tasks.
     """
-    wh = warehouse_for(spark, source_dir)
-    return wh.input(ZONED.table).where(F.rand(seed) < F.lit(fraction))
+    trips = warehouse_for(spark, source_dir).input(ZONED.table)
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return trips.where(F.shiftrightunsigned(drawn, 11) < F.lit(int(fraction * 2**53)))

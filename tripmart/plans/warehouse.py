@@ -39,6 +39,8 @@ from tripmart.plans import layers
 from tripmart.sources.sinks import drop_tables, ensure_database, write_path
 from tripmart.sources.tables import input_table, read_path
 
+# Logged instants keep their microseconds: rows written after a restart carry the same one.
+LOG_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LOG_SCHEMA = "step string, layer string, table_name string, rows long, at timestamp"
 
 # Tables a full run writes, in dependency order, with their layer.
@@ -116,7 +118,7 @@ class Warehouse:
     def _append_log(self, step: str, layer: str, table: str, rows: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(step, layer, table, int(rows), now)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+        entry.coalesce(1).write.mode("append").option("timestampFormat", LOG_INSTANT).json(self.log_path)
         # The durable log now holds the entry; keep the in-memory copy in step.
         self.log()[step] = Row(step=step, layer=layer, table_name=table, rows=int(rows), at=now)
 
