@@ -27,8 +27,8 @@ from tripmart.session import checkpoint_dir
 
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-#: Bytes of dictionary phrases whose suffixes are sorted at once, and phrases of one trigger before it is split.
-DICTIONARY_BYTES, TRIGGER_PHRASES = 8_000_000, 20_000
+#: Bytes of dictionary phrases whose suffixes are sorted at once; those of one trigger stay together.
+DICTIONARY_BYTES = 1_500_000
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
