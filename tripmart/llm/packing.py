@@ -29,7 +29,7 @@ from tripmart.llm.texts import SLICE, id_and_text
 from tripmart.session import checkpoint_dir
 
 BLANK = re.compile(r"[ \t\n\r]+")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Rests are cut at multiples of this many tokens.
 GRAIN = 64
 #: Pieces of one length that are ranked by one task.
@@ -48,14 +48,24 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words: dict[str, bytes] = {}
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A full stop or comma after a letter is always a token of its own."""
+        return (word[:-1], word[-1]) if word[-2:-1].isalpha() and word[-1] in ".," else (word,)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [BLANK.sub(" ", text).split(" ") for text in texts]
+        # The tokenizer lower-cases anyway; these two letters it treats otherwise than Python.
+        lowered = [text if "Σ" in text or "İ" in text else text.lower() for text in texts]
+        split = [BLANK.sub(" ", text).split(" ") for text in lowered]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        unseen = list(set(chain.from_iterable(split)).difference(self.words))
-        for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        unseen = {word: self._parts(word) for word in set(chain.from_iterable(split)).difference(self.words)}
+        parts = list(set(chain.from_iterable(unseen.values())).difference(self.words))
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.words[part] = np.array(found.ids, "<u4").tobytes()
+        for word, made_of in unseen.items():
+            self.words[word] = b"".join(map(self.words.__getitem__, made_of))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
