@@ -48,6 +48,27 @@ def test_redelivery_merge_keeps_newest_delivery_and_is_idempotent(spark):
     assert len(bases) == len(set(bases))
 
 
+def test_later_delivery_replaces_the_rows_of_earlier_ones(spark):
+    wh = warehouse_for(spark, data_dir("sf0.01"))
+    root = tempfile.mkdtemp(prefix="run-")
+    some = wh.table("bronze_zoned").limit(6).cache()
+    delivered = lambda path, rows: some.limit(rows).withColumn("file_name", F.lit(path)).select(some.columns)
+    inventory = spark.createDataFrame([
+        (ZONED.name, "a/x.csv", dt.datetime(2019, 1, 1)), (ZONED.name, "a/y.csv", dt.datetime(2019, 1, 1)),
+        (ZONED.name, "b/x.csv", dt.datetime(2019, 2, 1))], "feed string, file_path string, arrived_at timestamp")
+    landed = delivered("a/x.csv", 5).unionByName(delivered("a/y.csv", 3))
+
+    def merge(landed, inventory):
+        merged = maintenance.merge_landed(spark, landed, maintenance.newest_deliveries(inventory), root, ZONED)
+        return {r[0]: r[1] for r in merged.groupBy("file_name").count().collect()}
+
+    first = inventory.where("file_path like 'a/%'")
+    assert merge(landed, first) == {"a/x.csv": 5, "a/y.csv": 3}
+    assert merge(landed, first) == {"a/x.csv": 5, "a/y.csv": 3}
+    assert merge(delivered("b/x.csv", 2), inventory) == {"b/x.csv": 2, "a/y.csv": 3}
+    assert merge(landed, inventory) == {"b/x.csv": 2, "a/y.csv": 3}
+
+
 def test_month_replace_touches_only_given_months(spark):
     folder = data_dir("sf0.01")
     wh = warehouse_for(spark, folder)

@@ -5,7 +5,9 @@
   commits by appending the round's files to an ingest log; readers see only
   committed rounds, so a round stopped before its commit is invisible and
   its files are simply taken again by the next round.
-* Re-delivery merge keeps, per file name, only the newest delivery.
+* Re-delivery merge adds landed files to a bronze table that keeps, per file
+  name, only the newest delivery.  Each merge writes a new version and then
+  commits it to a merge log, so readers never see half a merge.
 * Month replace reloads chosen pickup months of a month-partitioned copy of
   the fact with dynamic partition overwrite, leaving other months untouched.
 """
@@ -31,15 +33,16 @@ from tripmart.plans.warehouse import LOG_INSTANT, warehouse_for
 from tripmart.sources.sinks import write_path
 from tripmart.sources.tables import read_path
 
+MERGE_LOG = "feed string, version bigint"
 INGEST_LOG = "file_path string, feed string, ingested_rows bigint, created_on timestamp, round string"
 
 
 # ------------------------------------------------------------ incremental ingest
-def _committed(spark: SparkSession, log_path: str) -> DataFrame:
+def _committed(spark: SparkSession, log_path: str, schema: str = INGEST_LOG) -> DataFrame:
     try:
-        return spark.read.schema(INGEST_LOG).json(log_path)
+        return spark.read.schema(schema).json(log_path)
     except AnalysisException:
-        return spark.createDataFrame([], INGEST_LOG)
+        return spark.createDataFrame([], schema)
 
 
 def incremental_bronze(spark: SparkSession, root: str, feed) -> DataFrame:
@@ -151,25 +154,51 @@ def merge_redeliveries(bronze: DataFrame, winners: DataFrame) -> DataFrame:
     return bronze.join(keep, "file_name", "left_semi").select(*bronze.columns)
 
 
+def _merged_version(spark: SparkSession, root: str, feed) -> int:
+    log = _committed(spark, posixpath.join(root, "_merge_log"), MERGE_LOG)
+    return log.where(F.col("feed") == feed.name).agg(F.max("version")).first()[0] or 0
+
+
+def merged_bronze(spark: SparkSession, root: str, feed) -> DataFrame:
+    """A feed's bronze rows as of its last committed merge; none before the first."""
+    version = _merged_version(spark, root, feed)
+    if not version:
+        return spark.createDataFrame([], feed.bronze_schema())
+    return read_path(spark, posixpath.join(root, f"bronze_{feed.name}", f"version={version}"), feed.bronze_schema())
+
+
+def merge_landed(spark: SparkSession, landed: DataFrame, winners: DataFrame, root: str, feed) -> DataFrame:
+    """Merge landed bronze rows into the feed's merged bronze and return it.
+
+    Files that it already holds are not added again, and all rows of deliveries
+    that are no longer the newest of their file name go.
+    """
+    held = merged_bronze(spark, root, feed)
+    new = landed.join(held.select("file_name").distinct(), "file_name", "left_anti")
+    version = _merged_version(spark, root, feed) + 1
+    target = posixpath.join(root, f"bronze_{feed.name}", f"version={version}")
+    write_path(merge_redeliveries(held.unionByName(new), winners), target, feed.vendor, "parquet", "overwrite")
+    commit = spark.createDataFrame([(feed.name, version)], MERGE_LOG)
+    commit.coalesce(1).write.mode("append").json(posixpath.join(root, "_merge_log"))
+    return merged_bronze(spark, root, feed)
+
+
 def bronze_redelivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite each bronze table so every file name keeps only its newest delivery.
+    """Merge both feeds' landed files into bronze tables in which every file name keeps only its newest delivery.
 
-    The merged tables are written next to bronze (``bronze_merged/<feed>``);
-    merging again, from either version, gives the same rows.
+    Every call merges what has landed since, so a later delivery replaces the
+    rows of earlier ones; with nothing new the rows stay as they are.  The
+    tables as delivered stay beside them for audits of repeated lines.
     """
     wh = warehouse_for(spark, source_dir)
+    root = posixpath.join(wh.root, "merged")
     winners = newest_deliveries(wh.input("landing_files")).cache()
     reports = []
     for name, feed in FEEDS.items():
-        target = posixpath.join(wh.root, "bronze_merged", name)
-        step = f"bronze_merged_{name}"
-        if not wh.done(step):
-            merged = merge_redeliveries(wh.table(f"bronze_{name}"), winners.where(F.col("feed") == name))
-            write_path(merged, target, feed.vendor, wh.fmt, "overwrite")
-            wh._record(step, "bronze", step, spark.read.parquet(target).count())
-        kept = read_path(spark, target, feed.bronze_schema()).groupBy(F.col("file_name").alias("file_path")).agg(
-            F.count("*").alias("rows"))
-        reports.append(winners.where(F.col("feed") == name).join(kept, "file_path", "left").select(
+        newest = winners.where(F.col("feed") == name)
+        merged = merge_landed(spark, wh.table(f"bronze_{name}"), newest, root, feed)
+        kept = merged.groupBy(F.col("file_name").alias("file_path")).agg(F.count("*").alias("rows"))
+        reports.append(newest.join(kept, "file_path", "left").select(
             "feed", "file_base", "file_path", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
     return reports[0].unionByName(reports[1])
 
