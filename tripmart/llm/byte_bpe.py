@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.texts import id_and_text, map_texts
+from tripmart.llm.texts import SLICE, id_and_text, map_texts
 
 #: Unicode's White_Space characters.  Python's own \s has four control characters more.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -33,7 +33,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Coarser cuts at which the split pattern always cuts too: a word with its leading blank, or white space.
 WORD = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Longest piece, in bytes, that is merged together with others.
 BULK_BYTES = 64
 
@@ -115,13 +115,16 @@ class PieceMerger:
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.pair_ranks[at], self.base)
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of each piece."""
-        out: list[list[int]] = [[]] * len(pieces)
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece, as packed 32-bit integers."""
+        out = [b""] * len(pieces)
         classes: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
-            if piece in self.ranks or len(piece) > BULK_BYTES:
-                out[i] = merge_piece(piece, self.ranks)
+            rank = self.ranks.get(piece)
+            if rank is not None:
+                out[i] = rank.to_bytes(4, "little")
+            elif len(piece) > BULK_BYTES:
+                out[i] = np.array(merge_piece(piece, self.ranks), "<i4").tobytes()
             else:
                 classes.setdefault(1 << (len(piece) - 1).bit_length(), []).append(i)
         for leaves, members in classes.items():
@@ -129,7 +132,7 @@ class PieceMerger:
                 out[i] = ids
         return out
 
-    def _merge_rows(self, pieces: list[bytes], leaves: int) -> list[list[int]]:
+    def _merge_rows(self, pieces: list[bytes], leaves: int) -> list[bytes]:
         sizes = np.array(list(map(len, pieces)))
         tokens = self.byte_ids[np.frombuffer(b"".join(p.ljust(leaves, b"\0") for p in pieces), np.uint8)].reshape(-1, leaves)
         after = np.tile(np.arange(1, leaves + 1), (len(pieces), 1))
@@ -169,12 +172,12 @@ class PieceMerger:
                 b = before[r, a]
                 put(r, b, self._rank(tokens[r, b], tokens[r, a]))
             rows = rows[tree[rows, 1] < none]
-        flat, ends = tokens[starts].tolist(), np.cumsum(starts.sum(1)).tolist()
+        flat, ends = tokens[starts].astype("<i4").tobytes(), (4 * np.cumsum(starts.sum(1))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class TextEncoder:
-    """Encodes slices of texts, remembering the ids of words as packed 32-bit integers."""
+    """Encodes slices of texts, remembering the ids of words and of their pieces as packed 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.merger = PieceMerger(ranks)
@@ -185,10 +188,11 @@ class TextEncoder:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         unseen = {word: PIECE.findall(word) for word in set(chain.from_iterable(split)).difference(self.words)}
-        pieces = list(set(chain.from_iterable(unseen.values())))
-        ids = dict(zip(pieces, self.merger.merge([piece.encode() for piece in pieces])))
+        pieces = list(set(chain.from_iterable(unseen.values())).difference(self.words))
+        self.words.update(zip(pieces, self.merger.merge([piece.encode() for piece in pieces])))
         for word, parts in unseen.items():
-            self.words[word] = array("i", chain.from_iterable(map(ids.__getitem__, parts))).tobytes()
+            if len(parts) > 1:
+                self.words[word] = b"".join(map(self.words.__getitem__, parts))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -198,8 +202,22 @@ def _encoder(rank_file: bytes) -> TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(rank_file: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(rank_file).items()}
+def _vocabulary(rank_file: bytes) -> pa.BinaryArray:
+    """Token bytes by rank; null where the vocabulary skips a rank."""
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+
+
+def _joined(ids: pa.ListArray, vocabulary: pa.BinaryArray) -> pa.BinaryArray:
+    """The token bytes of each list of ids: the looked-up tokens lie one after the other, so only the ends are new."""
+    tokens = vocabulary.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    if not len(tokens):
+        return pa.array([b""] * len(ids), pa.binary())
+    _, ends, data = tokens.buffers()
+    first = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(np.frombuffer(ends, np.int32)[first]), data])
 
 
 def _lists(parts: list[bytes]) -> pa.ListArray:
@@ -223,13 +241,15 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
 
 
 def decode(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """``id_col, ids, bytes``: the bytes that the ids stand for.  Null ids give no bytes."""
+    """``id_col, ids, bytes``: the bytes that the ids stand for.  Null ids give no bytes; an id outside the vocabulary raises."""
     with open(rank_path, "rb") as f:
         rank_file = encoded.sparkSession.sparkContext.broadcast(f.read())
     given = encoded.select(F.col(id_col), F.coalesce(F.col(ids_col), F.array().cast("array<int>")).alias("ids"))
 
-    def work(rows: list[list[int]]) -> dict[str, pa.Array]:
-        token = _vocabulary(rank_file.value).__getitem__
-        return {"ids": pa.array(rows, pa.list_(pa.int32())), "bytes": pa.array([b"".join(map(token, ids)) for ids in rows], pa.binary())}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                keys, ids = batch.slice(start, SLICE).columns
+                yield pa.RecordBatch.from_arrays([keys, ids, _joined(ids, _vocabulary(rank_file.value))], names=[id_col, "ids", "bytes"])
 
-    return map_texts(given, work, {"ids": T.ArrayType(T.IntegerType()), "bytes": T.BinaryType()})
+    return given.mapInArrow(run, T.StructType([*given.schema.fields, T.StructField("bytes", T.BinaryType())]))
