@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tripmart.llm import pitman_yor
-from tripmart.llm.pitman_yor import CONTEXTS, fit, score_texts, word_counts
+from tripmart.llm.pitman_yor import fit, pair_counts, pair_keys, score_texts, tokens
 
 
 def made_texts(n=400):
@@ -35,20 +35,35 @@ def test_base_scores_are_exact_and_held_out_texts_gain(spark, monkeypatch):
     rows = check_base(spark, texts)
     held = [r for i, r in rows.items() if i % 3 == 0]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    monkeypatch.setattr(pitman_yor, "FREQUENT_WORDS", 50)
+    monkeypatch.setattr(pitman_yor, "FREQUENT_PAIRS", 50)
     again = check_base(spark, texts)
     assert all(math.isclose(again[i].score, rows[i].score, rel_tol=1e-4) for i in rows)
 
 
 def test_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([(t or "",) for t in made_texts()], "text string")
-    rooms, model = fit(word_counts(docs).checkpoint())
-    rows = model.toPandas()
-    for k in range(CONTEXTS):
-        total = (10.0 ** rows[f"l{k}"].astype(float)).sum() + 10 ** rooms.unseen()[k]
+    texts = [t or "" for t in made_texts()]
+    known = sorted({w for t in texts for w in t.lower().split()} | {"neverlearnt"})
+    contexts = ["w0", "w1", "w7", "only", "neverlearnt"]
+    every = [" ".join(f"{u} {w}" for w in known) for u in contexts]
+    docs = spark.createDataFrame([(t, True) for t in texts] + [(t, False) for t in every], "text string, learned boolean")
+    rows = fit(pair_counts(docs).checkpoint())[0].toPandas().set_index("pair").score.astype(float)
+    words = tokens([" ".join(known)])[0]
+    for u in contexts:
+        pairs = pair_keys(np.repeat(tokens([u])[0][:1], len(words) - 1), words[:-1])
+        end = pair_keys(tokens([u])[0][:1], words[-1:])
+        total = (10.0 ** rows.loc[pairs]).sum() + (10.0 ** rows.reindex(end)).fillna(0).sum()
         assert np.isclose(total, 1, atol=0.05)
 
 
+def test_the_word_before_tells_the_next_one(spark):
+    """Made-up texts in which each word has one successor: every word is as frequent as the others."""
+    rng = random.Random(4)
+    texts = [" ".join(f"w{(start + i) % 200}" for i in range(40)) for start in (rng.randrange(200) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [r for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect() if r.doc_id % 3 == 0]
+    assert sum(r.score for r in held) > 0.2 * sum(r.base_score for r in held)
+
+
 def test_no_training_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id long, text string")
     rows = score_texts(docs, F.lit(False)).collect()

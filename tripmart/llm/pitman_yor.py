@@ -1,21 +1,22 @@
 """Language-model scores of texts by a hierarchical Pitman-Yor model.
 
-Words are customers of restaurants: one for each class of the previous word, all
-sharing a parent that stands for the word's overall use.  Gibbs sampling seats
-them again and again.  Given the restaurants' totals, the words are independent,
-so a sweep is one pass over the word table and only the totals, a few numbers, return to
-the driver.  The probabilities of several seatings are averaged.
-
-Texts are never shuffled.  A bounded table of the most frequent words is sent
-to all tasks and settles most of a text; its other words are joined with the
-word table, where none of them is frequent enough to fill a task.
+Words are customers of restaurants: one for each previous word, all sharing a
+parent that stands for the word's overall use.  Gibbs sampling seats them again
+and again.  Given each restaurant's number of tables and each word's overall
+probability, the word pairs are independent, so a sweep joins the pairs with the
+table of words and sums their new tables by word.  A pair that occurs once always
+takes one table and is left out of the sweeps.
+
+The pairs of all texts are counted, also of those not learnt from, so every pair
+of a text finds its probability in one join.  A bounded table of the most
+frequent pairs is sent to all tasks, so none of the joined ones fills a task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,50 +28,54 @@ from pyspark.sql import types as T
 from tripmart.llm.texts import SLICE
 from tripmart.session import checkpoint_dir
 
-#: Classes of the previous word, by its hash.
-CONTEXTS = 4
 END = xxhash.xxh64_intdigest(b"\n")
-#: Frequent words sent to every task, and tokens counted before a task hands them on.
-FREQUENT_WORDS, COUNTED_TOKENS = 250_000, 1_000_000
-#: Passes over the word table, seatings of a word before one counts, and seatings averaged.
-SWEEPS, BURN_IN, SAMPLES = 6, 3, 4
-COUNTS = [f"c{k}" for k in range(CONTEXTS)]
-LOGS = [f"l{k}" for k in range(CONTEXTS)]
+#: Frequent pairs sent to every task, and tokens counted before a task hands them on.
+FREQUENT_PAIRS, COUNTED_TOKENS = 250_000, 1_000_000
+#: Passes over the repeated pairs, and seatings averaged.
+SWEEPS, SAMPLES = 6, 4
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, the class of the word before each, and the number of tokens of each text."""
+    """Word hashes with an end after each text, the hash of the word before each, and the number of tokens of each text."""
     split = [text.encode().lower().split() for text in texts]
     sizes = np.array([len(words) + 1 for words in split])
     flat = chain.from_iterable(chain(words, (b"\n",)) for words in split)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, int(sizes.sum()))
     before = np.concatenate((np.array([END], np.uint64), hashes[:-1]))
-    return hashes.view(np.int64), (before % np.uint64(CONTEXTS)).astype(np.int64), sizes
+    return hashes.view(np.int64), before.view(np.int64), sizes
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, c0, c1, ...``: how often each word follows each class of words."""
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each previous word and word."""
+    return (before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ words.view(np.uint64)).view(np.int64)
 
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        words, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        counts = np.bincount(at * CONTEXTS + np.concatenate([p[1] for p in parts]), minlength=len(words) * CONTEXTS).reshape(-1, CONTEXTS)
-        return pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, np.ascontiguousarray(counts.T))], names=["word", *COUNTS])
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``pair, before, word, total, count``: how often each word follows each other one in all texts, and in the ``learned`` ones."""
+    names = ["pair", "before", "word", "total", "count"]
+
+    def counted(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        words, before, learned = map(np.concatenate, zip(*parts))
+        pairs, first, at = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
+        sums = np.bincount(at, minlength=len(pairs)), np.bincount(at, learned, len(pairs)).astype(np.int64)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (pairs, before[first], words[first], *sums))), names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
-                hashes, classes, _ = tokens(batch.slice(start, SLICE).column("text").to_pylist())
-                held.append((hashes, classes))
-                size += len(hashes)
+                part = batch.slice(start, SLICE)
+                words, before, sizes = tokens(part.column("text").to_pylist())
+                held.append((words, before, np.repeat(np.array(part.column("learned").to_pylist(), bool), sizes)))
+                size += len(words)
                 if size >= COUNTED_TOKENS:
                     yield counted(held)
                     held, size = [], 0
         if held:
             yield counted(held)
 
-    rows = texts.select("text").mapInArrow(run, "word long, " + ", ".join(f"{c} long" for c in COUNTS))
-    return rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    rows = texts.select("text", "learned").mapInArrow(run, ", ".join(f"{c} long" for c in names))
+    return rows.groupBy("pair").agg(*[F.max(c).alias(c) for c in names[1:3]], *[F.sum(c).alias(c) for c in names[3:]])
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -103,71 +108,87 @@ def likeliest_strength(customers: float, tables: float, discount: float) -> floa
     return float(grid[int(np.argmax(log))])
 
 
-class Restaurants:
-    """Totals of all restaurants; enough to seat any word anew."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, parent_tables: float, vocabulary: int, discount: float) -> None:
-        self.customers, self.tables, self.parent_tables = customers.astype(float), tables, parent_tables
-        self.discount, self.base = discount, 1 / (vocabulary + 1)
-        self.strength = np.array([likeliest_strength(c, t, discount) for c, t in zip(self.customers, tables)])
-        self.parent_strength = likeliest_strength(tables.sum(), parent_tables, discount)
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        fresh = (self.parent_strength + self.discount * self.parent_tables) * self.base
-        return (customers - self.discount * tables + fresh) / (self.parent_strength + self.tables.sum())
-
-    def seatings(self, counts: np.ndarray, rounds: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tables in each restaurant, tables in the parent, and the words' probabilities after each round."""
-        rng = np.random.default_rng(seed)
-        tables = np.minimum(counts, 1).astype(float)
-        fresh = (self.parent_strength + self.discount * self.parent_tables) * self.base
-        open_weight = self.strength + self.discount * self.tables
-        for _ in range(rounds):
-            sent = tables.sum(1).astype(np.int64)
-            above = seat(sent, np.full(len(sent), fresh), self.discount, rng)
-            overall = self.parent(sent, above)
-            tables = np.stack([seat(counts[:, k], open_weight[k] * overall, self.discount, rng) for k in range(CONTEXTS)], 1)
-            yield tables, above, (counts - self.discount * tables + open_weight * overall[:, None]) / (self.strength + self.customers)
-
-    def unseen(self) -> np.ndarray:
-        """Log10 probability of a word that was never learnt, after each class."""
-        none = self.parent(np.zeros(1), np.zeros(1))
-        return np.log10((self.strength + self.discount * self.tables) * none / (self.strength + self.customers))
-
-
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.stack([batch.column(c).to_numpy() for c in COUNTS], 1)
-
-
-def fit(words: DataFrame) -> tuple[Restaurants, DataFrame]:
-    """Sample the restaurants' totals, and return them with ``word, count, l0, l1, ...``: log10 probabilities after each class."""
-    total = sum(F.col(c) for c in COUNTS)
-    seen = words.agg(F.count("*"), F.count_if(total == 1), F.count_if(total == 2), *[F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS]).first()
-    discount = min(0.95, max(0.05, seen[1] / max(1, seen[1] + 2 * seen[2])))
-    customers = np.array(seen[3:])
-    rooms = Restaurants(customers, np.minimum(customers, seen[0] / 2), seen[0], seen[0], discount)
-    for sweep in range(SWEEPS):
-
-        def tables(batches: Iterator[pa.RecordBatch], rooms=rooms, sweep=sweep) -> Iterator[pa.RecordBatch]:
+def _digamma(x: Column) -> Column:
+    """Derivative of the log gamma function, for numbers from 1 on."""
+    return F.log(x + 2.5 + 1 / (24 * (x + 3))) - 1 / x - 1 / (x + 1) - 1 / (x + 2)
+
+
+def _share(ones: int, twos: int) -> float:
+    """The discount that fits so many dishes of one and of two customers."""
+    return min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
+
+
+def fit(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Seat the learnt pairs, and return ``pair, total, count, score`` with the number of learnt words and tokens.
+
+    ``count`` is the word's number of learnt tokens, ``score`` its log10 probability after the word before.
+    """
+    once, seen = (F.col("count") == 1).cast("long"), (F.col("count") > 0).cast("long")
+    none = F.lit(0).cast("long")
+    as_word = pairs.groupBy("word").agg(F.sum("count").alias("count"), F.sum(once).alias("once_in"), F.sum(seen).alias("tables")).withColumns({"once_out": none, "opened": none})
+    as_room = pairs.groupBy(F.col("before").alias("word")).agg(F.sum(once).alias("once_out"), F.sum(seen).alias("opened")).withColumns({"count": none, "once_in": none, "tables": none})
+    # Every token is followed by one other, so a word's restaurant has as many customers as the word has tokens.
+    start = as_word.unionByName(as_room).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", "once_in", "once_out", "tables", "opened")]).checkpoint()
+    fixed = start.select("word", "count", F.col("once_in").alias("tables"), F.col("once_out").alias("opened"))
+    repeated = pairs.where("count > 1").select("before", "word", "count").checkpoint()
+    ones, twos = pairs.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
+    size, total, tables, *few = start.agg(F.count_if(F.col("count") > 0), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("count", "tables")], *[F.count_if(F.col("tables") == n) for n in (1, 2)]).first()
+    discount, parent_discount = _share(ones, twos), _share(*few)
+    base, strength, parent_strength, parent_tables = 1 / (size + 1), 1.0, likeliest_strength(tables, size, parent_discount), float(size)
+
+    def seated(words: DataFrame, seed: int) -> DataFrame:
+        """Add each word's mean number of tables in the parent."""
+        fresh = (parent_strength + parent_discount * parent_tables) * base
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    *_, (own, above, _) = rooms.seatings(_matrix(batch), BURN_IN, abs(batch.column("word")[0].as_py()) + sweep)
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*own.sum(0), above.sum())], names=[*COUNTS, "parent"])
+                    rng = np.random.default_rng([seed, abs(batch.column("word")[0].as_py())])
+                    sent = batch.column("tables").to_numpy()
+                    above = sum(seat(sent, np.full(len(sent), fresh), parent_discount, rng) for _ in range(SAMPLES)) / SAMPLES
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)], names=[*batch.schema.names, "above"])
 
-        sums = words.mapInArrow(tables, ", ".join(f"{c} double" for c in [*COUNTS, "parent"])).groupBy().sum().first()
-        if sums[0] is not None:
-            rooms = Restaurants(customers, np.array(sums[:CONTEXTS]), sums[CONTEXTS], seen[0], discount)
+        return words.select("word", "count", "tables", "opened").mapInArrow(run, "word long, count long, tables long, opened long, above double")
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def met(pairs: DataFrame, words: DataFrame) -> DataFrame:
+        """Add to each pair the weight of another table, the word's count and the restaurant's customers."""
+        fresh = (parent_strength + parent_discount * parent_tables) * base
+        overall = (F.col("tables") - parent_discount * F.col("above") + fresh) / (parent_strength + tables)
+        rooms = words.select(F.col("word").alias("before"), (strength + discount * F.col("opened")).alias("open"), F.col("count").alias("customers"))
+        return pairs.join(rooms, "before").join(words.select("word", overall.alias("overall"), F.col("count").alias("tokens")), "word").withColumn("weight", F.col("open") * F.col("overall"))
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                counts = _matrix(batch)
-                rounds = rooms.seatings(counts, BURN_IN + SAMPLES, abs(batch.column("word")[0].as_py()))
-                mean = sum(p for _, _, p in islice(rounds, BURN_IN, None)) / SAMPLES
-                logs = np.log10(mean).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts.sum(1)), *(pa.array(logs[:, k]) for k in range(CONTEXTS))], names=["word", "count", *LOGS])
+                word, before, count, weight = (batch.column(c).to_numpy() for c in ("word", "before", "count", "weight"))
+                own = seat(count, weight, discount, np.random.default_rng(abs(int(word[0] ^ before[0])) + int(weight[0] * 1e9))).astype(np.int64)
+                zero = np.zeros_like(own)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, map(np.concatenate, ((word, before), (zero, zero), (own, zero), (zero, own))))), names=["word", "count", "tables", "opened"])
 
-    return rooms, words.mapInArrow(scored, "word long, count long, " + ", ".join(f"{c} float" for c in LOGS))
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                pair, count, weight, customers = (batch.column(c).to_numpy() for c in ("pair", "count", "weight", "customers"))
+                rng = np.random.default_rng(abs(int(pair[0])))
+                own = sum(seat(count, weight, discount, rng) for _ in range(SAMPLES)) / SAMPLES
+                logs = np.log10((count - discount * own + weight) / (strength + customers)).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([batch.column("pair"), batch.column("total"), batch.column("tokens"), pa.array(logs)], names=["pair", "total", "count", "score"])
+
+    words = start
+    for sweep in range(SWEEPS + 1):
+        words = seated(words, sweep).checkpoint()
+        ratio, room = F.lit(strength / discount), F.col("count") > 0
+        gain = F.sum(F.when(room, _digamma(ratio + F.col("opened")) - _digamma(ratio + 1)))
+        loss = F.sum(F.when(room, _digamma(F.lit(strength) + F.col("count")) - _digamma(F.lit(strength + 1))))
+        tables, parent_tables, gain, loss = (x or 0.0 for x in words.agg(F.sum("tables"), F.sum("above"), gain, loss).first())
+        parent_strength = likeliest_strength(tables, parent_tables, parent_discount)
+        if gain > 0 and loss > 0:
+            strength *= gain / discount / loss  # a step towards the likeliest strength of all restaurants together
+        if sweep < SWEEPS:
+            new = met(repeated, words).select("word", "before", "count", "weight").mapInArrow(drawn, "word long, count long, tables long, opened long")
+            words = fixed.unionByName(new).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", "tables", "opened")])
+    model = met(pairs, words).select("pair", "total", "count", "weight", "customers", "tokens").mapInArrow(scored, "pair long, total long, count long, score float")
+    return model, size, total
 
 
 def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,43 +200,37 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
     is an end alone.  Without training rows every word is unseen.
     """
     checkpoint_dir(docs.sparkSession)
-    given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), learned_from.alias("learned"))
-    words = word_counts(given.where("learned")).checkpoint()
-    rooms, model = fit(words)
+    given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learned_from, F.lit(False)).alias("learned"))
+    model, size, total = fit(pair_counts(given).checkpoint())
     model = model.checkpoint()
-    size, total = model.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    top = model.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
-    columns = [top.column("word").to_numpy(), top.column("count").to_numpy(), np.stack([top.column(c).to_numpy() for c in LOGS], 1)]
-    shared = docs.sparkSession.sparkContext.broadcast(columns)
-    norm, unseen = float(np.log10(total + size + 1)), rooms.unseen()
+    top = model.orderBy(F.desc("total"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast([top.column(c).to_numpy() for c in ("pair", "count", "score")])
+    norm = math.log10(total + size + 1)
     id_type = docs.schema[id_col].dataType
-    names = ["row", "id", "word", "class", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "id", "pair", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts, logs = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                hashes, classes, sizes = tokens(part.column("text").to_pylist())
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-                known = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-                found, rows = at[known], part.column("row").to_numpy()
-                sums = [np.bincount(owner[known], w, len(sizes)) for w in (None, np.log10(counts[found] + 1.0) - norm, logs[found, classes[known]])]
-                rest = ~known
-                blank = pa.nulls(len(sizes), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), blank, blank, pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
+                words, before, sizes = tokens(part.column("text").to_pylist())
+                pairs, owner = pair_keys(before, words), np.repeat(np.arange(len(sizes)), sizes)
+                at = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
+                settled = frequent[at] == pairs
+                found, rows = at[settled], part.column("row").to_numpy()
+                sums = [np.bincount(owner[settled], w, len(sizes)) for w in (counts[found] > 0, np.log10(counts[found] + 1.0) - norm, logs[found])]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), pa.nulls(len(sizes), pa.int64()), pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
+                rest = ~settled
                 n = int(rest.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(rows[owner[rest]]), pa.nulls(n, part.column("id").type), pa.array(hashes[rest]), pa.array(classes[rest]), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[owner[rest]]), pa.nulls(n, part.column("id").type), pa.array(pairs[rest]), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
 
-    kinds = [T.LongType(), id_type, *[T.LongType()] * 4, *[T.DoubleType()] * 2]
+    kinds = [T.LongType(), id_type, *[T.LongType()] * 3, *[T.DoubleType()] * 2]
     schema = T.StructType([T.StructField(name, kind) for name, kind in zip(names, kinds)])
     numbered = given.select("id", "text", F.monotonically_increasing_id().alias("row"))  # the number travels with its parts
     parts = numbered.mapInArrow(run, schema)
-    rare = parts.where("word is not null").select("row", "word", "class").join(model, "word", "left")
-    log = F.coalesce(F.element_at(F.array(*LOGS), (F.col("class") + 1).cast("int")).cast("double"), F.element_at(F.array(*map(F.lit, unseen.tolist())), (F.col("class") + 1).cast("int")))
-    count = F.coalesce("count", F.lit(0))
-    settled = rare.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"), (count > 0).cast("long").alias("n_known"), (F.log10(count + 1.0) - norm).alias("base_score"), log.alias("score"))
-    whole = parts.where("word is null").select("row", "id", "n_tokens", "n_known", "base_score", "score").unionByName(settled)
-    sums = whole.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *[F.sum(c).alias(c) for c in names[4:]])
+    rare = parts.where("pair is not null").select("row", "pair").join(model, "pair")
+    settled = rare.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"), (F.col("count") > 0).cast("long").alias("n_known"), (F.log10(F.col("count") + 1.0) - norm).alias("base_score"), F.col("score").cast("double").alias("score"))
+    whole = parts.where("pair is null").select("row", "id", "n_tokens", "n_known", "base_score", "score").unionByName(settled)
+    sums = whole.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *[F.sum(c).alias(c) for c in names[3:]])
     return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
