@@ -43,3 +43,13 @@ def test_sample_is_bounded_and_skips_unlabelled_rows(spark):
 def test_one_label_or_none_gives_a_model():
     assert fit([], []).bias == 0
     fit(["a b"] * 9, [1] * 9)
+
+
+def test_terms_late_in_long_runs_count(spark):
+    """The runs and slurs are made up for the test."""
+    model = fit(*map(list, zip(*made_texts(1))))
+    calm = "_".join(["nine", "boats", "due"] * 40)
+    texts = [calm, f"{calm}_zkraffel_quompish", f"{calm}zkraffelquompish{calm}", f"a note {calm}_vexxolts_zkraffel_{calm}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity for r in toxicity(docs, model).collect()}
+    assert scores[0] < 0.5 <= min(scores[1], scores[2], scores[3])

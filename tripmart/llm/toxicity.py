@@ -15,8 +15,9 @@ import math
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,27 @@ SCALE = 10.0
 #: Words of fewer training texts are left out of training: they name a text, not a label.
 MIN_TEXTS = 5
 REMEMBERED_WORDS = 400_000
-#: Characters of a word that n-grams are taken from; longer words are junk such as encoded data.
-WORD_PREFIX = 40
+#: A longer run of word characters is a clause without spaces, joined words or encoded data.
+LONGEST_WORD = 40
+#: Characters of the pieces that such a run is read in, from one start to the next, and pieces scored at once.
+PIECE, PIECE_STEP, PIECES_AT_ONCE = 12, 4, 10_000
+
+
+def pieces(run: str) -> Iterator[str]:
+    """The run as one word, or a long one's overlapping pieces, so that a term within it stands out as in a word."""
+    if len(run) <= LONGEST_WORD:
+        yield run
+    else:
+        yield from (run[i:i + PIECE] for i in range(0, len(run) - PIECE + PIECE_STEP, PIECE_STEP))
+
+
+def words_of(text: str) -> list[str]:
+    return list(chain.from_iterable(map(pieces, WORD.findall(text.lower()))))
 
 
 def subwords(word: str) -> list[int]:
     """Buckets of the word and of its n-grams of 3 to 5 characters, its ends marked."""
-    marked = f"<{word[:WORD_PREFIX]}>"
+    marked = f"<{word}>"
     grams = {marked, *(marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1))}
     return [zlib.crc32(gram.encode()) % BUCKETS for gram in grams]
 
@@ -60,6 +75,13 @@ class Model:
         flat = np.fromiter(chain.from_iterable(buckets), np.int64, int(sizes.sum()))
         return SCALE * np.add.reduceat(self.odds[flat], np.cumsum(sizes) - sizes) / sizes if words else np.empty(0)
 
+    def run_odds(self, run: str) -> list[float]:
+        """Log odds of a long run's most telling pieces, as many as a text's mean is taken over."""
+        top = np.empty(0)
+        for some in batched(pieces(run), PIECES_AT_ONCE):
+            top = np.sort(np.concatenate((top, self.word_odds(list(some)))))[-TELLING:]
+        return top.tolist()
+
 
 def pooled(odds: np.ndarray) -> float:
     """Mean log odds of a text's most telling words; missing words count as neutral."""
@@ -83,7 +105,7 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     those that the model itself finds.  Harmless texts teach by the words that
     look most toxic.
     """
-    split = [WORD.findall(text.lower()) for text in texts]
+    split = [words_of(text) for text in texts]
     aside = [i % 5 == 0 for i in range(len(split))]
     learned = [(words, label) for words, label, out in zip(split, labels, aside) if not out]
     lean = _lean(*map(list, zip(*learned))) if learned else {}
@@ -182,9 +204,17 @@ def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         split = [WORD.findall(text.lower()) for text in texts]
         if len(odds) > REMEMBERED_WORDS:
             odds.clear()
-        unseen = list(set(chain.from_iterable(split)).difference(odds))
-        odds.update(zip(unseen, fitted.word_odds(unseen).tolist()))
-        found = np.array([pooled(np.fromiter(map(odds.__getitem__, words), float, len(words))) for words in split])
+        unseen = set(chain.from_iterable(split)).difference(odds)
+        long = {run: fitted.run_odds(run) for run in unseen if len(run) > LONGEST_WORD}
+        short = list(unseen.difference(long))
+        odds.update(zip(short, fitted.word_odds(short).tolist()))
+
+        def values(words: list[str]) -> np.ndarray:
+            if long.keys().isdisjoint(words):
+                return np.fromiter(map(odds.__getitem__, words), float, len(words))
+            return np.array([x for word in words for x in (long[word] if word in long else (odds[word],))])
+
+        found = np.array([pooled(values(words)) for words in split])
         return {"toxicity": pa.array(1 / (1 + np.exp(-np.clip(found + fitted.bias, -30, 30))))}
 
     return map_texts(id_and_text(docs, id_col, text_col), work, {"toxicity": T.DoubleType()})
