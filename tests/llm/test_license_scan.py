@@ -1,7 +1,8 @@
 import random
 import re
+from itertools import product
 
-from tripmart.llm.license_scan import PHRASES, scan_licenses, signatures
+from tripmart.llm.license_scan import LICENSES, PHRASES, SENTENCES, scan_licenses, signatures
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -40,3 +41,43 @@ def test_longer_and_stronger_detections_win(spark):
     row = scan_licenses(docs).first()
     assert [(d.label, d.priority) for d in row.detections] == [("apache-2.0", 3), ("mit", 1)]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def wordings(pattern):
+    """Every text that a pattern of alternatives, options and character sets matches."""
+    def read(at):
+        branches, parts = [], []
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                branches.append(parts)
+                parts, at = [], at + 1
+                continue
+            if pattern[at] == "(":
+                some, at = read(at + 3)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                some, at = list(pattern[at + 1:end]), end
+            else:
+                some = [pattern[at]]
+            at += 1
+            if pattern[at:at + 1] == "?":
+                some, at = [*some, ""], at + 1
+            parts.append(some)
+        return ["".join(chosen) for branch in [*branches, parts] for chosen in product(*branch)], at
+
+    return read(0)[0]
+
+
+def test_every_wording_contains_its_keyword():
+    for _, keyword, pattern, _ in signatures():
+        inner = pattern.removeprefix("(?<= )").removesuffix("(?= )")
+        assert all(f" {keyword}" in f" {text}" for text in wordings(inner)), (keyword, inner)
+
+
+def test_every_name_and_sentence_is_found(spark):
+    texts = [text for names in [*(row[2] for row in LICENSES), *(row[2] for row in SENTENCES)] for text in wordings(names.replace(",?", ""))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(d) for d in r.detections] for r in scan_licenses(docs).collect()}
+    assert all(found[i] and found[i] == plain(text)[2] for i, text in enumerate(texts))
+    assert {"FreeBSD license": "bsd-2-clause", "PSF license": "python"} == {
+        r.text: r.label for r in scan_licenses(spark.createDataFrame([("FreeBSD license",), ("PSF license",)], "text string").selectExpr("text as doc_id", "text")).selectExpr("doc_id as text", "detections[0].label as label").collect()}

@@ -22,6 +22,7 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
 #: Label, keyword, names of the license in prose, and its short identifier, all as words.
+#: Names without the keyword have a row of their own, without an identifier.
 LICENSES = [
     ("apache-2.0", "apache", "apache (?:software )?licen[sc]e,? (?:version |v )?2(?: 0)?", "apache 2 0"),
     ("apache-1.1", "apache", "apache (?:software )?licen[sc]e (?:version |v )?1 1", "apache 1 1"),
@@ -32,7 +33,8 @@ LICENSES = [
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: (?:version |v )(?:2 1|3))?", "lgpl (?:2 1|3 0)(?: only| or later)?"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public licen[sc]e(?: (?:version |v )3)?", "agpl 3 0(?: only| or later)?"),
     ("gfdl", "documentation", "(?:gnu )?free documentation licen[sc]e", "gfdl 1 [123](?: only| or later)?"),
-    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd licen[sc]e|simplified bsd licen[sc]e|freebsd licen[sc]e", "bsd 2 clause"),
+    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd licen[sc]e|simplified bsd licen[sc]e", "bsd 2 clause"),
+    ("bsd-2-clause", "freebsd", "freebsd licen[sc]e", ""),
     ("bsd-3-clause", "bsd", "(?:3|three) clause bsd licen[sc]e|(?:new|revised|modified) bsd licen[sc]e", "bsd 3 clause"),
     ("bsd", "bsd", "bsd (?:style )?licen[sc]e", "bsd 4 clause"),
     ("0bsd", "bsd", "(?:zero|0) clause bsd licen[sc]e", "0bsd"),
@@ -53,7 +55,8 @@ LICENSES = [
     ("unlicense", "unlicense", "the unlicense", "unlicense"),
     ("wtfpl", "want", "do what the fuck you want to public licen[sc]e", "wtfpl"),
     ("artistic", "artistic", "(?:perl )?artistic licen[sc]e(?: [12] 0)?", "artistic [12] 0"),
-    ("python", "python", "python software foundation licen[sc]e|psf licen[sc]e", "(?:psf|python) 2 0"),
+    ("python", "python", "python software foundation licen[sc]e", "(?:psf|python) 2 0"),
+    ("python", "psf", "psf licen[sc]e", ""),
     ("php", "php", "php licen[sc]e(?: (?:version |v )?3 01)?", "php 3 01"),
     ("openssl", "openssl", "openssl licen[sc]e", "openssl"),
     ("ofl", "font", "(?:sil )?open font licen[sc]e(?: (?:version |v )?1 1)?", "ofl 1 [01]"),
@@ -109,7 +112,7 @@ def signatures() -> list[tuple[str, str, str, int]]:
     with "terms of", and its bare name; identifiers weigh most, bare names least.
     """
     grant = "(?:licensed|released|distributed|available|published) under (?:the |a |an )?(?:terms (?:of|and conditions of) )?(?:the )?"
-    rules = [(label, "spdx", f"spdx license identifier (?:{tag})", 4) for label, _, _, tag in LICENSES]
+    rules = [(label, "spdx", f"spdx license identifier (?:{tag})", 4) for label, _, _, tag in LICENSES if tag]
     rules += [(label, keyword, wording, 3) for label, keyword, wording in SENTENCES]
     rules += [(label, keyword, f"{grant}(?:{names})", 3) for label, keyword, names, _ in LICENSES]
     rules += [(label, keyword, f"(?:terms|conditions|copy|text) of the (?:{names})", 2) for label, keyword, names, _ in LICENSES]
