@@ -49,11 +49,24 @@ def test_sample_does_not_depend_on_file_splits(spark):
     assert 0.7 * rows < 100 * len(drawn[0]) < 1.3 * rows
 
 
+def delivered(spark, trips, month):
+    given = spark.createDataFrame(trips, "pickup_location_id int, pickup_date date, pickup_time string")
+    return given.withColumn("file_name", F.lit(f"landing/zoned/{month}/trips.csv"))
+
+
+def test_forecast_follows_the_last_day_of_a_shrunken_feed(spark):
+    busy = [(7, dt.date(2031, 3, 1) + dt.timedelta(days=d), "08:15:00") for d in range(31) for _ in range(40)]
+    quiet = [(8, dt.date(2031, 4, 1) + dt.timedelta(days=d), "08:15:00") for d in range(30)] + [(8, dt.date(2098, 1, 1), "08:15:00")]
+    rows = models.demand_forecast(delivered(spark, busy, "2031/03").unionByName(delivered(spark, quiet, "2031/04"))).collect()
+    assert {r.pickup_location_id for r in rows} == {7, 8}
+    assert min(r.hour_start for r in rows) == dt.datetime(2031, 5, 1)
+
+
 def test_forecast_covers_every_hour_of_every_zone(spark):
     start = dt.date(2031, 3, 3)
     trips = [(7, start + dt.timedelta(days=d), "08:15:00") for d in range(21) for _ in range(15 * (1 + (d % 7 == 0)))]
     trips += [(9, start, "10:00:00"), (9, dt.date(2098, 1, 1), "10:00:00")] + [(7, start + dt.timedelta(days=d), "09:00:00") for d in range(21)]
-    rows = models.demand_forecast(spark.createDataFrame(trips, "pickup_location_id int, pickup_date date, pickup_time string")).collect()
+    rows = models.demand_forecast(delivered(spark, trips, "2031/03")).collect()
     assert len(rows) == 2 * 168
     found = {(r.pickup_location_id, r.hour_start): r.forecast_trips for r in rows}
     assert found[7, dt.datetime(2031, 3, 24, 8)] == 30 and found[7, dt.datetime(2031, 3, 25, 8)] == 15

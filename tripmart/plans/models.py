@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import duration_seconds
@@ -102,22 +102,23 @@ def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.col("duration_s").cast("bigint"), F.col("predicted_s").cast("double"))
 
 
-def busy_span(days: DataFrame) -> tuple[_dt.date, _dt.date]:
-    """First and last day of (day, trips) with at least a tenth of a typical trip's day, which leaves out stray dates."""
-    total = F.sum("trips").over(Window.partitionBy())
-    running = F.sum("trips").over(Window.orderBy("trips", "day"))
-    typical = days.where("day is not null").withColumn("_half", running * 2 >= total).where("_half").agg(F.min("trips")).first()[0] or 0
-    return tuple(days.where(F.col("trips") * 10 >= typical).agg(F.min("day"), F.max("day")).first())
+def delivered_span(trips: DataFrame) -> tuple[_dt.date, _dt.date]:
+    """First and last pickup day in the month that the trip's landing file is for, which leaves out stray dates.
+
+    Days count however few trips they have. A file whose path names no month vouches for all its dates.
+    """
+    month = F.regexp_extract("file_name", r"/(\d{4}/\d{2})/", 1)
+    own = F.coalesce((month == "") | (month == F.date_format("pickup_date", "yyyy/MM")), F.lit(True))
+    return tuple(trips.where(own).agg(F.min("pickup_date"), F.max("pickup_date")).first())
 
 
 def demand_forecast(trips: DataFrame) -> DataFrame:
-    """Hourly pickups of every zone in the week after the history of (pickup_location_id, pickup_date, pickup_time).
+    """Hourly pickups of every zone in the week after the history of (pickup_location_id, pickup_date, pickup_time, file_name).
 
     A zone's forecast for an hour is its mean over the same weekday and hour of the
     whole history; hours in which a zone never had a pickup are forecast as zero.
     """
-    daily = trips.groupBy(F.col("pickup_date").alias("day")).agg(F.count("*").alias("trips"))
-    first, last = busy_span(daily)
+    first, last = delivered_span(trips)
     if last is None:
         return trips.sparkSession.createDataFrame([], "pickup_location_id int, hour_start timestamp, weekday int, hour int, forecast_trips double")
     history = trips.where(F.col("pickup_date").between(F.lit(first), F.lit(last)))
