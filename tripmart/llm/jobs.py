@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import byte_bpe, exact_topk, license_scan, nearest_neighbours, packing, pitman_yor, repeated_text, simhash, token_counts, toxicity
+from tripmart.llm import byte_bpe, collocations, credentials, exact_topk, license_scan, nearest_neighbours, packing, pitman_yor, repeated_text, simhash, token_counts, toxicity
 from tripmart.sources.tables import input_table
 
 NEIGHBOURS, QUERY_STEP = 20, 20
@@ -94,3 +94,18 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = input_table(spark, source_dir, "documents")
     scored = toxicity.toxicity(docs, toxicity_model(docs, input_table(spark, source_dir, "labels")))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def credential_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each certain kind, a digest of those, and all spans."""
+    found = credentials.find_credentials(input_table(spark, source_dir, "documents"))
+    certain = [kind for kind, *_ in credentials.CERTAIN]
+    line = lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    joined = lambda spans: F.array_join(F.transform(spans, line), ",")
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}") for kind in certain]
+    return found.select("doc_id", *counts, F.sha2(joined(F.filter("spans", lambda span: span["kind"].isin(certain))), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(input_table(spark, source_dir, "documents"))
