@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripmart.session import checkpoint_dir
 
 #: Phrases of one trie at most, and characters that a task counts together.
-TRIE_PHRASES, BLOCK_CHARS = 1_000_000, 12_000_000
+TRIE_PHRASES, BLOCK_CHARS = 1_000_000, 6_000_000
 DIGITS = 16
 #: Lower case, and one byte that no text holds for everything that ends a piece.
 FOLD = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
