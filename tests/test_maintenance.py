@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tripmart.feeds import COORDS, ZONED
-from tripmart.plans import layers, maintenance
+from tripmart.plans import layers, maintenance, standing
 from tripmart.plans.warehouse import warehouse_for
 
 
@@ -39,8 +39,8 @@ def test_incremental_rounds_equal_one_full_ingest_even_after_a_stopped_round(spa
 
 def test_redelivery_merge_keeps_newest_delivery_and_is_idempotent(spark):
     folder = data_dir("sf0.01")
-    first = sorted(map(tuple, maintenance.bronze_redelivery_merge(spark, folder).collect()))
-    again = sorted(map(tuple, maintenance.bronze_redelivery_merge(spark, folder).collect()))
+    first = sorted(map(tuple, standing.bronze_redelivery_merge(spark, folder).collect()))
+    again = sorted(map(tuple, standing.bronze_redelivery_merge(spark, folder).collect()))
     assert first == again
     paths = [r[2] for r in first]
     assert any("/redelivered/" in p for p in paths)
@@ -49,24 +49,24 @@ def test_redelivery_merge_keeps_newest_delivery_and_is_idempotent(spark):
 
 
 def test_later_delivery_replaces_the_rows_of_earlier_ones(spark):
-    wh = warehouse_for(spark, data_dir("sf0.01"))
-    root = tempfile.mkdtemp(prefix="run-")
-    some = wh.table("bronze_zoned").limit(6).cache()
-    delivered = lambda path, rows: some.limit(rows).withColumn("file_name", F.lit(path)).select(some.columns)
+    base = warehouse_for(spark, data_dir("sf0.01"))
+    merged = standing.StandingWarehouse(base, tempfile.mkdtemp(prefix="run-"))
+    some = base.input(ZONED.table).limit(6).cache()
+    delivered = lambda path, rows: some.limit(rows).withColumn("source_file", F.lit(path))
     inventory = spark.createDataFrame([
         (ZONED.name, "a/x.csv", dt.datetime(2019, 1, 1)), (ZONED.name, "a/y.csv", dt.datetime(2019, 1, 1)),
         (ZONED.name, "b/x.csv", dt.datetime(2019, 2, 1))], "feed string, file_path string, arrived_at timestamp")
-    landed = delivered("a/x.csv", 5).unionByName(delivered("a/y.csv", 3))
+    landed = {ZONED.name: delivered("a/x.csv", 5).unionByName(delivered("a/y.csv", 3)).unionByName(delivered("b/x.csv", 2))}
 
-    def merge(landed, inventory):
-        merged = maintenance.merge_landed(spark, landed, maintenance.newest_deliveries(inventory), root, ZONED)
-        return {r[0]: r[1] for r in merged.groupBy("file_name").count().collect()}
+    def merge(files):
+        merged.take(files, landed)
+        return {r[0]: r[1] for r in merged.read("bronze_zoned").groupBy("file_name").count().collect()}
 
     first = inventory.where("file_path like 'a/%'")
-    assert merge(landed, first) == {"a/x.csv": 5, "a/y.csv": 3}
-    assert merge(landed, first) == {"a/x.csv": 5, "a/y.csv": 3}
-    assert merge(delivered("b/x.csv", 2), inventory) == {"b/x.csv": 2, "a/y.csv": 3}
-    assert merge(landed, inventory) == {"b/x.csv": 2, "a/y.csv": 3}
+    assert merge(first) == {"a/x.csv": 5, "a/y.csv": 3}
+    assert merge(first) == {"a/x.csv": 5, "a/y.csv": 3}
+    assert merge(inventory) == {"b/x.csv": 2, "a/y.csv": 3}
+    assert merge(inventory) == {"b/x.csv": 2, "a/y.csv": 3}
 
 
 def test_month_replace_touches_only_given_months(spark):

@@ -92,11 +92,13 @@ def check_location_ids(dim: DataFrame) -> None:
         raise DimensionError(f"location ids under more than one name: {ids}")
 
 
-def fact_trips(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
+def fact_trips(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """The trip fact: eight inner lookups swap natural values for keys, plus a trip id.
 
     ``dims`` holds dim_time, dim_date, dim_payment, dim_location and
-    dim_vendor; each is broadcast when its known row count is small.
+    dim_vendor; each is broadcast when its known row count is small.  Silver
+    columns named in ``keep`` follow the fact's own.
     """
     n = dim_rows or {}
     df = silver
@@ -113,7 +115,7 @@ def fact_trips(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str
     df = swap_key(df, dims["dim_vendor"], "vendor_id", "vendor_number", "vendor_key", "vendor_id",
                   n.get("dim_vendor"))
     df = df.withColumn("trip_id", F.expr("uuid()"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACT_TRIPS.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACT_TRIPS.fields], *keep)
 
 
 def coords_codes(silver_coords: DataFrame, vendor: DataFrame, payment: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@
   commits by appending the round's files to an ingest log; readers see only
   committed rounds, so a round stopped before its commit is invisible and
   its files are simply taken again by the next round.
-* Re-delivery merge adds landed files to a bronze table that keeps, per file
-  name, only the newest delivery.  Each merge writes a new version and then
-  commits it to a merge log, so readers never see half a merge.
+* Compaction rewrites the rows of many small rounds as one round of few large
+  files.  One appended entry swaps it for the rounds that it replaces.
 * Month replace reloads chosen pickup months of a month-partitioned copy of
   the fact with dynamic partition overwrite, leaving other months untouched.
 """
@@ -20,7 +19,7 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +32,8 @@ from tripmart.plans.warehouse import LOG_INSTANT, warehouse_for
 from tripmart.sources.sinks import write_path
 from tripmart.sources.tables import read_path
 
-MERGE_LOG = "feed string, version bigint"
+COMPACTION_LOG = "feed string, round string, replaces array<string>"
+TARGET_BYTES = 128 << 20
 INGEST_LOG = "file_path string, feed string, ingested_rows bigint, created_on timestamp, round string"
 
 
@@ -45,16 +45,26 @@ def _committed(spark: SparkSession, log_path: str, schema: str = INGEST_LOG) ->
         return spark.createDataFrame([], schema)
 
 
+def live_rounds(spark: SparkSession, root: str, feed) -> DataFrame:
+    """``round``: the committed rounds of a feed that no compaction has replaced, and the compacted ones."""
+    ingested = _committed(spark, posixpath.join(root, "_ingest_log")).where(F.col("feed") == feed.name).select("round")
+    compacted = _committed(spark, posixpath.join(root, "_compaction_log"), COMPACTION_LOG).where(F.col("feed") == feed.name)
+    replaced = compacted.select(F.explode("replaces").alias("round"))
+    return ingested.unionByName(compacted.select("round")).distinct().join(replaced, "round", "left_anti")
+
+
+def _round_rows(spark: SparkSession, root: str, feed, rounds: DataFrame, *more: str) -> DataFrame:
+    schema = T.StructType(feed.bronze_schema().fields + [T.StructField("round", T.StringType())])
+    rows = spark.read.schema(schema).parquet(posixpath.join(root, f"bronze_{feed.name}")).select("*", *more)
+    return rows.join(F.broadcast(rounds), "round", "left_semi")
+
+
 def incremental_bronze(spark: SparkSession, root: str, feed) -> DataFrame:
     """The incrementally ingested bronze rows of a feed: committed rounds only."""
-    log = _committed(spark, posixpath.join(root, "_ingest_log")).select("round").distinct()
-    schema = T.StructType(feed.bronze_schema().fields + [T.StructField("round", T.StringType())])
     try:
-        df = spark.read.schema(schema).parquet(posixpath.join(root, f"bronze_{feed.name}"))
+        return _round_rows(spark, root, feed, live_rounds(spark, root, feed)).select(feed.bronze_schema().names)
     except AnalysisException:
         return spark.createDataFrame([], feed.bronze_schema())
-    df = df.join(F.broadcast(log), "round", "left_semi")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in feed.bronze_schema().fields])
 
 
 def rows_from_tables(trips: dict[str, DataFrame]):
@@ -139,68 +149,49 @@ def landing_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFram
         "file_path", "feed", "ingested_rows", "created_on")
 
 
-# ------------------------------------------------------------ re-delivery merge
-def newest_deliveries(inventory: DataFrame) -> DataFrame:
-    """Per feed and file name, the winning delivery: latest arrival, then the larger path."""
-    base = F.regexp_extract("file_path", r"([^/]+)$", 1)
-    w = Window.partitionBy("feed", "file_base").orderBy(F.desc("arrived_at"), F.desc("file_path"))
-    return inventory.select("feed", base.alias("file_base"), "file_path", "arrived_at").withColumn(
-        "_n", F.row_number().over(w)).where("_n = 1").drop("_n", "arrived_at")
-
-
-def merge_redeliveries(bronze: DataFrame, winners: DataFrame) -> DataFrame:
-    """Bronze rows whose landing file is a winning delivery (all of them, repeats kept)."""
-    keep = winners.select(F.col("file_path").alias("file_name"))
-    return bronze.join(keep, "file_name", "left_semi").select(*bronze.columns)
+# ------------------------------------------------------------ compaction
+def data_files(spark: SparkSession, root: str, feed) -> DataFrame:
+    """Per vendor, the rows of an incrementally built bronze table and the number and bytes of its data files."""
+    found = _round_rows(spark, root, feed, live_rounds(spark, root, feed), "_metadata.file_path", "_metadata.file_size").groupBy(feed.vendor, "file_path", "file_size").agg(F.count("*").alias("rows"))
+    return found.groupBy(feed.vendor).agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def _merged_version(spark: SparkSession, root: str, feed) -> int:
-    log = _committed(spark, posixpath.join(root, "_merge_log"), MERGE_LOG)
-    return log.where(F.col("feed") == feed.name).agg(F.max("version")).first()[0] or 0
+def compact_bronze(spark: SparkSession, root: str, feed, target: int = TARGET_BYTES) -> DataFrame:
+    """Rewrite a feed's bronze table so that its data files have about ``target`` bytes.
 
-
-def merged_bronze(spark: SparkSession, root: str, feed) -> DataFrame:
-    """A feed's bronze rows as of its last committed merge; none before the first."""
-    version = _merged_version(spark, root, feed)
-    if not version:
-        return spark.createDataFrame([], feed.bronze_schema())
-    return read_path(spark, posixpath.join(root, f"bronze_{feed.name}", f"version={version}"), feed.bronze_schema())
-
-
-def merge_landed(spark: SparkSession, landed: DataFrame, winners: DataFrame, root: str, feed) -> DataFrame:
-    """Merge landed bronze rows into the feed's merged bronze and return it.
-
-    Files that it already holds are not added again, and all rows of deliveries
-    that are no longer the newest of their file name go.
-    """
-    held = merged_bronze(spark, root, feed)
-    new = landed.join(held.select("file_name").distinct(), "file_name", "left_anti")
-    version = _merged_version(spark, root, feed) + 1
-    target = posixpath.join(root, f"bronze_{feed.name}", f"version={version}")
-    write_path(merge_redeliveries(held.unionByName(new), winners), target, feed.vendor, "parquet", "overwrite")
-    commit = spark.createDataFrame([(feed.name, version)], MERGE_LOG)
-    commit.coalesce(1).write.mode("append").json(posixpath.join(root, "_merge_log"))
-    return merged_bronze(spark, root, feed)
-
-
-def bronze_redelivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge both feeds' landed files into bronze tables in which every file name keeps only its newest delivery.
-
-    Every call merges what has landed since, so a later delivery replaces the
-    rows of earlier ones; with nothing new the rows stay as they are.  The
-    tables as delivered stay beside them for audits of repeated lines.
+    A table whose vendors all have few enough files stays as it is.  Otherwise its
+    rows are written as a new round, which one log entry swaps for the old ones.  Until then readers
+    see the old files, so a stopped run changes nothing.  Replaced files stay in storage, unread.
+    Returns rows, files and bytes before and files after, for each vendor.
     """
+    before = data_files(spark, root, feed).cache()
+    wanted = F.least(F.col("files"), F.ceil(F.col("bytes") / target)).cast("int")
+    if not before.where(F.col("files") > wanted).isEmpty():
+        replaced = [r["round"] for r in live_rounds(spark, root, feed).collect()]  # rounds committed from now on stay as they are
+        number = f"compacted-{uuid.uuid4().hex}"
+        rounds = spark.createDataFrame([(r,) for r in replaced], "round string")
+        rows = _round_rows(spark, root, feed, rounds).select(feed.bronze_schema().names)
+        parts = before.select(F.col(feed.vendor).alias("_vendor"), wanted.alias("_files"))
+        # Whole rows decide on their file, so a repeated task deals them out alike.
+        dealt = rows.join(F.broadcast(parts), F.col(feed.vendor).eqNullSafe(F.col("_vendor"))).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
+        files = before.agg(F.sum(wanted)).first()[0]
+        write_path(dealt.repartition(files, feed.vendor, "_file").select(rows.columns), posixpath.join(root, f"bronze_{feed.name}", f"round={number}"), feed.vendor)
+        commit = spark.createDataFrame([(feed.name, number, replaced)], COMPACTION_LOG)
+        commit.coalesce(1).write.mode("append").json(posixpath.join(root, "_compaction_log"))
+    after = data_files(spark, root, feed).select(F.col(feed.vendor).alias("_vendor"), F.col("files").alias("files_after"))
+    return before.join(after, F.col(feed.vendor).eqNullSafe(F.col("_vendor"))).select(
+        feed.vendor, "rows", F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before"), "files_after")
+
+
+def bronze_compaction(spark: SparkSession, source_dir: str, target: int = TARGET_BYTES) -> DataFrame:
+    """Ingest the zone-id feed by one append per landing file, then compact its bronze table."""
     wh = warehouse_for(spark, source_dir)
-    root = posixpath.join(wh.root, "merged")
-    winners = newest_deliveries(wh.input("landing_files")).cache()
-    reports = []
-    for name, feed in FEEDS.items():
-        newest = winners.where(F.col("feed") == name)
-        merged = merge_landed(spark, wh.table(f"bronze_{name}"), newest, root, feed)
-        kept = merged.groupBy(F.col("file_name").alias("file_path")).agg(F.count("*").alias("rows"))
-        reports.append(newest.join(kept, "file_path", "left").select(
-            "feed", "file_base", "file_path", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    return reports[0].unionByName(reports[1])
+    root = posixpath.join(wh.root, "appended")
+    inventory = wh.input("landing_files").where(F.col("feed") == ZONED.name)
+    trips = {ZONED.name: wh.input(ZONED.table)}
+    for row in inventory.select("arrived_at").distinct().orderBy("arrived_at").collect():
+        ingest_round(spark, inventory, trips, root, row["arrived_at"])
+    return compact_bronze(spark, root, ZONED, target)
 
 
 # ------------------------------------------------------------ month replace
@@ -227,10 +218,10 @@ def replace_months(wh, months) -> DataFrame:
     path = _monthly_path(wh)
     if not wh.done("fact_trips_by_month"):
         write_path(_fact_with_month(wh, wh.table("fact_trips")), path, "pickup_month", wh.fmt, "overwrite")
-        wh._record("fact_trips_by_month", "gold", "fact_trips_by_month", spark.read.parquet(path).count())
+        wh._record("fact_trips_by_month", "gold", "fact_trips_by_month", spark.read.format(wh.fmt).load(path).count())
 
     def counts():
-        cur = spark.read.parquet(path).where(F.col("pickup_month").isin(list(months)))
+        cur = spark.read.format(wh.fmt).load(path).where(F.col("pickup_month").isin(list(months)))
         return cur.groupBy(F.col("pickup_month").cast("date").alias("pickup_month")).agg(F.count("*").alias("n"))
 
     before = counts().collect()

@@ -71,6 +71,8 @@ class Warehouse:
     root: str
     fmt: str = "parquet"
     cell: float = DEFAULT_CELL
+    inputs: dict[str, DataFrame] = field(default_factory=dict, repr=False)  # used instead of the tables of source_dir
+    written: set[str] = field(default_factory=set, repr=False)  # folders that this object has made
     _log_cache: dict | None = field(default=None, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
     _step_locks: dict = field(default_factory=dict, repr=False)
@@ -94,6 +96,8 @@ class Warehouse:
         return posixpath.join(self.root, "gold", table)
 
     def input(self, name: str) -> DataFrame:
+        if name in self.inputs:
+            return self.inputs[name]
         return input_table(self.spark, self.source_dir, name)
 
     # ---------------------------------------------------------------- run log
@@ -118,6 +122,7 @@ class Warehouse:
     def _append_log(self, step: str, layer: str, table: str, rows: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(step, layer, table, int(rows), now)], LOG_SCHEMA)
+        self.written.add(self.log_path)
         entry.coalesce(1).write.mode("append").option("timestampFormat", LOG_INSTANT).json(self.log_path)
         # The durable log now holds the entry; keep the in-memory copy in step.
         self.log()[step] = Row(step=step, layer=layer, table_name=table, rows=int(rows), at=now)
@@ -135,6 +140,7 @@ class Warehouse:
     # ---------------------------------------------------------------- steps
     def _write_layer(self, table: str, df: DataFrame, partition_by: str | None) -> None:
         mode = "overwrite"  # only a stopped attempt of this very step can have left files
+        self.written.add(self.path(table))
         write_path(df, self.path(table), partition_by, self.fmt, mode)
 
     def _register(self, table: str) -> None:
@@ -142,7 +148,7 @@ class Warehouse:
             ensure_database(self.spark, self.database)
             name = f"{self.database}.{table}"
             if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(name, path=self.path(table), source=self.fmt)
+                self.spark.catalog.createTable(name, path=self.path(table), source=self.fmt, schema=schemas.DECLARED.get(table))
 
     def _finish(self, step: str, layer: str, table: str) -> None:
         rows = self.read(table).count()
@@ -187,6 +193,7 @@ class Warehouse:
 
     def _build_zone_index(self) -> None:
         idx = zone_index(self.input("taxi_zones"), self.cell)
+        self.written.add(self.path("zone_index"))
         write_path(idx, self.path("zone_index"), None, "parquet", "overwrite")
         written = read_path(self.spark, self.path("zone_index"))
         self._record("zone_index", "stage", "zone_index", index_edge_copies(written))
@@ -244,8 +251,8 @@ class Warehouse:
     def _build_fact_trips(self) -> None:
         self.ensure("silver_zoned")
         frames = self.dimension_frames()
-        df = dims.fact_trips(self.read("silver_zoned"), frames, self.dimension_rows())
-        schemas.check(df, schemas.FACT_TRIPS, "fact_trips")
+        df = dims.fact_trips(self.read("silver_zoned"), frames, self.dimension_rows(), keep=("file_name",))
+        schemas.check(df, schemas.TRACED_FACT, "fact_trips")
         self._write_layer("fact_trips", df, None)
         self._register("fact_trips")
         self._finish("fact_trips", "gold", "fact_trips")
@@ -258,9 +265,10 @@ class Warehouse:
         coded = dims.coords_codes(self.read("silver_coords"), frames["dim_vendor"], frames["dim_payment"])
         coords = dims.fact_trips(coded, frames, rows).withColumn("feed", F.lit("coords"))
         path = self.path("fact_both_feeds")
+        self.written.add(path)
         write_path(zoned.unionByName(coords), path, None, self.fmt, "overwrite")
         self._register("fact_both_feeds")
-        self._record("fact_both_feeds", "gold", "fact_both_feeds", self.spark.read.parquet(path).count())
+        self._record("fact_both_feeds", "gold", "fact_both_feeds", self.read("fact_both_feeds").count())
 
     def _build_published(self) -> None:
         from tripmart.plans.publish import publish
@@ -277,6 +285,11 @@ class Warehouse:
             schema = schemas.FACT_BOTH_FEEDS
         return read_path(self.spark, self.path(table), schema, self.fmt)
 
+    def traced_fact(self) -> DataFrame:
+        """Fact rows with the landing file that each trip came from."""
+        self.ensure("fact_trips")
+        return read_path(self.spark, self.path("fact_trips"), schemas.TRACED_FACT, self.fmt)
+
     def table(self, table: str) -> DataFrame:
         """A finished table of this run, built first when missing."""
         self.ensure(table)

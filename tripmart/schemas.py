@@ -59,6 +59,9 @@ FACT_TRIPS = _struct(
 
 FACT_BOTH_FEEDS = T.StructType(FACT_TRIPS.fields + [T.StructField("feed", T.StringType(), True)])
 
+# The fact as it is written: with the landing file of each trip, which the table itself doesn't show.
+TRACED_FACT = T.StructType(FACT_TRIPS.fields + [T.StructField("file_name", T.StringType(), True)])
+
 # Table name -> declared schema, for every table a warehouse run writes.
 DECLARED = {
     "bronze_zoned": BRONZE_ZONED,

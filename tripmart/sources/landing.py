@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import posixpath
 from functools import reduce
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import Feed
@@ -28,6 +29,32 @@ CSV_OPTIONS = {
 }
 
 
+class LandingError(ValueError):
+    """A delivered file cannot be read as one of its feed."""
+
+
+def path_below(folder: str) -> Column:
+    """The path of the row's file below ``folder``."""
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    above = urlsplit(folder).path.rstrip("/") + "/"
+    return whole.substr(F.instr(whole, F.lit(above)) + len(above), F.lit(1 << 30))
+
+
+def find_landing_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """``file_path, feed, header_line`` of every CSV at any depth below ``folder``.
+
+    The executors read the files and keep the lines that name the feed's pickup column, which
+    only headers do.  A file without such a line raises.
+    """
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    lines = spark.read.options(**options).text(folder).select(path_below(folder).alias("file_path"), F.col("value").alias("header_line"))
+    found = lines.where(F.col("header_line").contains(feed.pickup)).distinct().select("file_path", F.lit(feed.name).alias("feed"), "header_line")
+    delivered = spark.read.format("binaryFile").options(**options).load(folder).select("path").count()
+    if found.select("file_path").distinct().count() != delivered or found.count() != delivered:
+        raise LandingError(f"{folder}: not each of {delivered} files has one header with {feed.pickup}")
+    return found
+
+
 def read_feed_csv(spark: SparkSession, inventory: DataFrame, landing_root: str, feed: Feed,
                   relative: bool = False) -> DataFrame:
     """All landing CSVs of one feed as delivered rows, in the feed's layout plus ``file_name``.
@@ -50,14 +77,7 @@ def read_feed_csv(spark: SparkSession, inventory: DataFrame, landing_root: str,
         cols = [
             (F.col(f"`{c}`") if c in header else F.lit(None)).cast(feed.types[c]).alias(c) for c in feed.layout
         ]
-        file_name = F.col("_metadata.file_path")
-        if relative:
-            # Every file of the root is rendered with the same prefix; learn it from one file.
-            sample = df.select(F.col("_metadata.file_path").alias("p")).limit(1).collect()
-            if sample:
-                rendered = sample[0]["p"]
-                known = next(p for p in g["paths"] if rendered.endswith(p))
-                file_name = F.substring(file_name, len(rendered) - len(known) + 1, 1 << 30)
+        file_name = path_below(landing_root) if relative else F.col("_metadata.file_path")
         parts.append(df.select(*cols, file_name.alias("file_name")))
     if not parts:
         schema = ", ".join(f"`{c}` {feed.types[c].simpleString()}" for c in feed.layout)

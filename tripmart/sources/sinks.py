@@ -44,3 +44,16 @@ def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
 
 def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """Number of files at or below a path; 0 when nothing is there."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(at).getFileCount() if files.exists(at) else 0
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a table's folder on any file system; a missing one is ignored.  Only for folders that the caller has written itself."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
