@@ -62,17 +62,11 @@ def test_any_rounds_end_in_the_rows_of_a_full_build(spark, base, delivered, full
 
 def test_stopped_round_is_taken_again_and_other_trips_keep_their_ids(base, delivered, monkeypatch):
     files, trips = delivered
-    # A re-delivery made up for the test: the same file name under another folder, a day after the last file.
-    path = files.where("feed = 'zoned'").first()["file_path"]
-    again = F.concat(F.lit("again/"), F.element_at(F.split(F.lit(path), "/"), -1))
-    later = F.lit(files.agg(F.max("arrived_at")).first()[0] + dt.timedelta(days=1))
-    files = files.unionByName(files.where(F.col("file_path") == path).withColumns({"file_path": again, "arrived_at": later}))
-    trips = {**trips, "zoned": trips["zoned"].unionByName(trips["zoned"].where(F.col("source_file") == path).limit(30).withColumn("source_file", again))}
     ranked = standing.deliveries(files).cache()
     warehouse = standing.StandingWarehouse(base, new_folder())
     warehouse.take(ranked.where("from_first = 1"), trips)
-    before = warehouse.read("fact_trips").select("trip_id", "file_name").cache()
-    before.count()
+    ids = lambda: {tuple(r) for r in warehouse.read("fact_trips").select("trip_id", "file_name").collect()}
+    before = ids()
     write = standing.StandingWarehouse._write
 
     def stop(self, rows, table, number):
@@ -85,12 +79,11 @@ def test_stopped_round_is_taken_again_and_other_trips_keep_their_ids(base, deliv
         patched.setattr(standing.StandingWarehouse, "_write", stop)
         with pytest.raises(RuntimeError):
             warehouse.take(files, trips)
-    assert same_rows(warehouse.read("fact_trips").select("trip_id", "file_name"), before)
+    assert ids() == before
     assert warehouse.take(files, trips) == ranked.where("from_first > 1").count() > 0
-    current = warehouse.current().select(F.col("file_path").alias("file_name"))
-    after = warehouse.read("fact_trips").select("trip_id", "file_name")
-    kept = before.join(current, "file_name", "left_semi").select("trip_id", "file_name")
-    assert kept.exceptAll(after).isEmpty() and kept.count() < before.count()
+    current = {r.file_path for r in warehouse.current().collect()}
+    kept = {trip for trip in before if trip[1] in current}
+    assert kept < before and kept < ids()
 
 
 def test_compaction_keeps_rows_and_later_rounds_append(spark, base, delivered):
