@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tripmart.llm import pitman_yor
-from tripmart.llm.pitman_yor import fit, pair_counts, pair_keys, score_texts, tokens
+from tripmart.llm.pitman_yor import score_texts
 
 
 def made_texts(n=400):
@@ -38,21 +38,33 @@ def test_base_scores_are_exact_and_held_out_texts_gain(spark, monkeypatch):
     monkeypatch.setattr(pitman_yor, "FREQUENT_PAIRS", 50)
     again = check_base(spark, texts)
     assert all(math.isclose(again[i].score, rows[i].score, rel_tol=1e-4) for i in rows)
+    # With few restaurants, rare words share one; base scores stay exact.
+    monkeypatch.setattr(pitman_yor, "VOCABULARY", 300)
+    few = [r for i, r in check_base(spark, texts).items() if i % 3 == 0]
+    assert sum(r.score for r in few) > 1.01 * sum(r.base_score for r in few)
+
+
+def test_scores_do_not_depend_on_partitioning(spark):
+    docs = spark.createDataFrame(list(enumerate(made_texts(150))), "doc_id long, text string")
+    first, again, dealt = ({r.doc_id: r.score for r in score_texts(d, F.col("doc_id") % 3 != 0).collect()} for d in (docs, docs, docs.repartition(5)))
+    assert all(math.isclose(first[i], other[i], rel_tol=1e-9) for other in (again, dealt) for i in first)
 
 
 def test_probabilities_sum_to_one(spark):
-    texts = [t or "" for t in made_texts()]
-    known = sorted({w for t in texts for w in t.lower().split()} | {"neverlearnt"})
-    contexts = ["w0", "w1", "w7", "only", "neverlearnt"]
-    every = [" ".join(f"{u} {w}" for w in known) for u in contexts]
-    docs = spark.createDataFrame([(t, True) for t in texts] + [(t, False) for t in every], "text string, learned boolean")
-    rows = fit(pair_counts(docs).checkpoint())[0].toPandas().set_index("pair").score.astype(float)
-    words = tokens([" ".join(known)])[0]
-    for u in contexts:
-        pairs = pair_keys(np.repeat(tokens([u])[0][:1], len(words) - 1), words[:-1])
-        end = pair_keys(tokens([u])[0][:1], words[-1:])
-        total = (10.0 ** rows.loc[pairs]).sum() + (10.0 ** rows.reindex(end)).fillna(0).sum()
-        assert np.isclose(total, 1, atol=0.05)
+    rng = np.random.default_rng(3)
+    size = 40
+    pairs = Counter(zip((rng.zipf(1.5, 4000) % size).tolist(), (rng.zipf(1.5, 4000) % size).tolist()))
+    known = {a * pitman_yor.PLACES + b: n for (a, b), n in pairs.items()}
+    rows = spark.createDataFrame([(k, n, n) for k, n in known.items()], "key long, count long, total long")
+    repeated, once = pitman_yor.repeated_pairs(rows, size)
+    customers = np.bincount([a for a, _ in pairs], list(pairs.values()), size).astype(np.int64)
+    seating = pitman_yor.fit(repeated, once, customers)
+    assert math.isclose(seating.overall.sum(), 1)
+    for a in range(size):
+        keys = a * pitman_yor.PLACES + np.arange(size)
+        count = np.array([known.get(k, 0) for k in keys.tolist()])
+        tables = np.mean([pitman_yor.seat(count, seating.weight(keys), seating.discount, keys, k) for k in range(20)], axis=0)
+        assert math.isclose((10.0 ** seating.log_chance(keys, count, tables)).sum(), 1, abs_tol=0.05)
 
 
 def test_the_word_before_tells_the_next_one(spark):

@@ -1,20 +1,23 @@
 """Language-model scores of texts by a hierarchical Pitman-Yor model.
 
-Words are customers of restaurants: one for each previous word, all sharing a
-parent that stands for the word's overall use.  Gibbs sampling seats them again
-and again.  Given each restaurant's number of tables and each word's overall
-probability, the word pairs are independent, so a sweep joins the pairs with the
-table of words and sums their new tables by word.  A pair that occurs once always
-takes one table and is left out of the sweeps.
-
-The pairs of all texts are counted, also of those not learnt from, so every pair
-of a text finds its probability in one join.  A bounded table of the most
-frequent pairs is sent to all tasks, so none of the joined ones fills a task.
+Words are customers of restaurants: one for each previous word, all sharing a parent that
+stands for the word's overall use.  Gibbs sampling seats them again and again.  Given each
+restaurant's number of tables and each word's overall probability, the word pairs are
+independent, so a sweep goes over the repeated pairs and sums their new tables by word.  A
+pair that occurs once always takes one table.  Every draw is a hash of its pair, so the scores
+don't depend on how rows are partitioned, nor on tasks that run twice.
+
+Up to ``VOCABULARY`` frequent words have a restaurant and a dish of their own; the others share
+one and are told apart by their counts.  So a pair is one number of few digits, and all that
+is known about words fits in arrays that every task gets.  What the corpus says about pairs
+grows with it and stays in tables.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,10 +32,14 @@ from tripmart.llm.texts import SLICE
 from tripmart.session import checkpoint_dir
 
 END = xxhash.xxh64_intdigest(b"\n")
-#: Frequent pairs sent to every task, and tokens counted before a task hands them on.
-FREQUENT_PAIRS, COUNTED_TOKENS = 250_000, 1_000_000
+#: Words with a restaurant of their own, frequent pairs sent to every task, and tokens counted before a task hands them on.
+VOCABULARY, FREQUENT_PAIRS, COUNTED_TOKENS = 1_000_000, 1_000_000, 2_000_000
 #: Passes over the repeated pairs, and seatings averaged.
 SWEEPS, SAMPLES = 6, 4
+#: A pair is the number of its first word times this, plus that of its second; number 0 stands for all rare words.
+PLACES = 1 << 24
+#: 64-bit words of the bitmap that tells which pairs have an entry in the table.
+BITMAP = 1 << 20
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,20 +52,34 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes.view(np.int64), before.view(np.int64), sizes
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash for each previous word and word."""
-    return (before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ words.view(np.uint64)).view(np.int64)
+def most_frequent(rows: DataFrame, column: str, most: int) -> Column:
+    """A condition that holds for at most ``most`` rows, those of the largest numbers in a column; rows of equal numbers stay together."""
+    size = F.floor(F.log2(column) * 8)
+    cut, left = 1 << 20, most
+    for row in rows.where(F.col(column) > 0).groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        cut = row["size"]
+    return (F.col(column) > 0) & (size >= cut)
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``pair, before, word, total, count``: how often each word follows each other one in all texts, and in the ``learned`` ones."""
-    names = ["pair", "before", "word", "total", "count"]
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written once to the session's checkpoint folder, packed by column."""
+    path = posixpath.join(checkpoint_dir(rows.sparkSession), f"pairs-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    def counted(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        words, before, learned = map(np.concatenate, zip(*parts))
-        pairs, first, at = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
-        sums = np.bincount(at, minlength=len(pairs)), np.bincount(at, learned, len(pairs)).astype(np.int64)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, (pairs, before[first], words[first], *sums))), names=names)
+
+def counts(texts: DataFrame, keys) -> DataFrame:
+    """``key, count, total``: how often each key occurs in the ``learned`` texts and in all, where ``keys`` makes one of each token."""
+    names = ["key", "count", "total"]
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found, learned = map(np.concatenate, zip(*parts))
+        distinct, at = np.unique(found, return_inverse=True)
+        sums = np.bincount(at, learned, len(distinct)).astype(np.int64), np.bincount(at, minlength=len(distinct))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (distinct, *sums))), names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -66,7 +87,7 @@ def pair_counts(texts: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
                 words, before, sizes = tokens(part.column("text").to_pylist())
-                held.append((words, before, np.repeat(np.array(part.column("learned").to_pylist(), bool), sizes)))
+                held.append((keys(words, before), np.repeat(np.array(part.column("learned").to_pylist(), bool), sizes)))
                 size += len(words)
                 if size >= COUNTED_TOKENS:
                     yield counted(held)
@@ -74,25 +95,51 @@ def pair_counts(texts: DataFrame) -> DataFrame:
         if held:
             yield counted(held)
 
-    rows = texts.select("text", "learned").mapInArrow(run, ", ".join(f"{c} long" for c in names))
-    return rows.groupBy("pair").agg(*[F.max(c).alias(c) for c in names[1:3]], *[F.sum(c).alias(c) for c in names[3:]])
+    return texts.select("text", "learned").mapInArrow(run, "key long, count long, total long").groupBy("key").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+
+
+def numbered(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The place of each number among the sorted known ones, from 1 on; 0 for any other."""
+    if not len(known):
+        return np.zeros(len(words), np.int64)
+    distinct, at = np.unique(words, return_inverse=True)
+    place = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+    return np.where(known[place] == distinct, place + 1, 0)[at]
+
 
+def chances(keys: np.ndarray, *salt: int) -> np.ndarray:
+    """A number between 0 and 1 for each key and salt."""
+    with np.errstate(over="ignore"):
+        x = keys.astype(np.uint64)
+        for s in salt:
+            x = (x + np.uint64(s + 1)) * np.uint64(0x9E3779B97F4A7C15)
+            x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+            x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+            x ^= x >> np.uint64(31)
+    return ((x >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
 
-def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+
+def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, keys: np.ndarray, seed: int) -> np.ndarray:
     """Number of tables that a dish's customers take, arriving one by one.
 
-    ``new_table`` is the weight of opening another table.  From the 16th
-    customer on, groups of a quarter of those seated arrive together.
+    ``new_table`` is the weight of opening another table.  From the 16th customer on, groups of
+    a quarter of those seated arrive together, and a normal draw stands for theirs.
     """
     order = np.argsort(-customers, kind="stable")
-    left, weight = customers[order], new_table[order]
-    tables, seated = np.minimum(left, 1).astype(float), 1
+    left, weight, own = customers[order], new_table[order], keys[order]
+    tables, seated, step = np.minimum(left, 1).astype(float), 1, 0
     active = int(np.searchsorted(-left, -seated))
     while active:
-        group = np.minimum(left[:active] - seated, max(1, seated // 4 if seated >= 16 else 1))
+        most = seated // 4 if seated >= 16 else 1
         chance = weight[:active] / (weight[:active] + seated - discount * tables[:active])
-        tables[:active] += rng.binomial(group, chance)
-        seated += max(1, seated // 4 if seated >= 16 else 1)
+        drawn = chances(own[:active], seed, step)
+        if most == 1:
+            tables[:active] += drawn < chance
+        else:
+            group = np.minimum(left[:active] - seated, most)
+            spread = np.sqrt(-2 * np.log(drawn)) * np.cos(2 * np.pi * chances(own[:active], seed, step, 1))
+            tables[:active] += np.clip(np.rint(group * chance + spread * np.sqrt(group * chance * (1 - chance))), 0, group)
+        seated, step = seated + most, step + 1
         active = int(np.searchsorted(-left, -seated))
     out = np.empty_like(tables)
     out[order] = tables
@@ -108,9 +155,9 @@ def likeliest_strength(customers: float, tables: float, discount: float) -> floa
     return float(grid[int(np.argmax(log))])
 
 
-def _digamma(x: Column) -> Column:
-    """Derivative of the log gamma function, for numbers from 1 on."""
-    return F.log(x + 2.5 + 1 / (24 * (x + 3))) - 1 / x - 1 / (x + 1) - 1 / (x + 2)
+def digamma(x: np.ndarray) -> np.ndarray:
+    """Derivative of the log gamma function, for positive numbers."""
+    return np.log(x + 2.5 + 1 / (24 * (x + 3))) - 1 / x - 1 / (x + 1) - 1 / (x + 2)
 
 
 def _share(ones: int, twos: int) -> float:
@@ -118,77 +165,119 @@ def _share(ones: int, twos: int) -> float:
     return min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
 
 
-def fit(pairs: DataFrame) -> tuple[DataFrame, int, int]:
-    """Seat the learnt pairs, and return ``pair, total, count, score`` with the number of learnt words and tokens.
+class Seating:
+    """What is known about every word: its tokens, its tables in all restaurants, the tables in its own one, and its overall probability."""
+
+    def __init__(self, tokens: np.ndarray, discount: float):
+        self.tokens, self.discount, self.strength = tokens, discount, 1.0
+
+    def sum_up(self, tables: np.ndarray, opened: np.ndarray, sweep: int) -> None:
+        """Take the number of tables by dish and by restaurant, seat them in the parent and fit the strengths."""
+        self.opened = opened
+        total, dishes, base = float(tables.sum()), float((tables > 0).sum()), 1 / len(tables)
+        discount = _share(int((tables == 1).sum()), int((tables == 2).sum()))
+        strength = likeliest_strength(total, dishes, discount)
+        fresh = np.full(len(tables), (strength + discount * dishes) * base)
+        above = sum(seat(tables, fresh, discount, np.arange(len(tables)), 1000 * sweep + k) for k in range(SAMPLES)) / SAMPLES
+        strength = likeliest_strength(total, float(above.sum()), discount)
+        self.overall = (tables - discount * above + (strength + discount * above.sum()) * base) / (strength + total)
+        rooms, ratio = self.tokens > 0, self.strength / self.discount
+        gain = float(np.sum(digamma(ratio + np.maximum(opened[rooms], 1)) - digamma(ratio + 1)))
+        loss = float(np.sum(digamma(self.strength + self.tokens[rooms]) - digamma(self.strength + 1)))
+        if gain > 0 and loss > 0:
+            self.strength *= gain / self.discount / loss  # a step towards the likeliest strength of all restaurants together
 
-    ``count`` is the word's number of learnt tokens, ``score`` its log10 probability after the word before.
-    """
-    once, seen = (F.col("count") == 1).cast("long"), (F.col("count") > 0).cast("long")
-    none = F.lit(0).cast("long")
-    as_word = pairs.groupBy("word").agg(F.sum("count").alias("count"), F.sum(once).alias("once_in"), F.sum(seen).alias("tables")).withColumns({"once_out": none, "opened": none})
-    as_room = pairs.groupBy(F.col("before").alias("word")).agg(F.sum(once).alias("once_out"), F.sum(seen).alias("opened")).withColumns({"count": none, "once_in": none, "tables": none})
-    # Every token is followed by one other, so a word's restaurant has as many customers as the word has tokens.
-    start = as_word.unionByName(as_room).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", "once_in", "once_out", "tables", "opened")]).checkpoint()
-    fixed = start.select("word", "count", F.col("once_in").alias("tables"), F.col("once_out").alias("opened"))
-    repeated = pairs.where("count > 1").select("before", "word", "count").checkpoint()
-    ones, twos = pairs.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    size, total, tables, *few = start.agg(F.count_if(F.col("count") > 0), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("count", "tables")], *[F.count_if(F.col("tables") == n) for n in (1, 2)]).first()
-    discount, parent_discount = _share(ones, twos), _share(*few)
-    base, strength, parent_strength, parent_tables = 1 / (size + 1), 1.0, likeliest_strength(tables, size, parent_discount), float(size)
-
-    def seated(words: DataFrame, seed: int) -> DataFrame:
-        """Add each word's mean number of tables in the parent."""
-        fresh = (parent_strength + parent_discount * parent_tables) * base
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    rng = np.random.default_rng([seed, abs(batch.column("word")[0].as_py())])
-                    sent = batch.column("tables").to_numpy()
-                    above = sum(seat(sent, np.full(len(sent), fresh), parent_discount, rng) for _ in range(SAMPLES)) / SAMPLES
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)], names=[*batch.schema.names, "above"])
-
-        return words.select("word", "count", "tables", "opened").mapInArrow(run, "word long, count long, tables long, opened long, above double")
-
-    def met(pairs: DataFrame, words: DataFrame) -> DataFrame:
-        """Add to each pair the weight of another table, the word's count and the restaurant's customers."""
-        fresh = (parent_strength + parent_discount * parent_tables) * base
-        overall = (F.col("tables") - parent_discount * F.col("above") + fresh) / (parent_strength + tables)
-        rooms = words.select(F.col("word").alias("before"), (strength + discount * F.col("opened")).alias("open"), F.col("count").alias("customers"))
-        return pairs.join(rooms, "before").join(words.select("word", overall.alias("overall"), F.col("count").alias("tokens")), "word").withColumn("weight", F.col("open") * F.col("overall"))
-
-    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                word, before, count, weight = (batch.column(c).to_numpy() for c in ("word", "before", "count", "weight"))
-                own = seat(count, weight, discount, np.random.default_rng(abs(int(word[0] ^ before[0])) + int(weight[0] * 1e9))).astype(np.int64)
-                zero = np.zeros_like(own)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, map(np.concatenate, ((word, before), (zero, zero), (own, zero), (zero, own))))), names=["word", "count", "tables", "opened"])
+    def weight(self, pairs: np.ndarray) -> np.ndarray:
+        """The weight of another table for the second word in the restaurant of the first."""
+        return (self.strength + self.discount * self.opened[pairs // PLACES]) * self.overall[pairs % PLACES]
+
+    def log_chance(self, pairs: np.ndarray, count: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Log10 probability of the second word after the first."""
+        return np.log10((count - self.discount * tables + self.weight(pairs)) / (self.strength + self.tokens[pairs // PLACES]))
+
+
+class Sums:
+    """Tables by dish and by restaurant, added up over the pairs of a task."""
+
+    def __init__(self, size: int):
+        self.by = np.zeros((2, size), np.int64)
+
+    def add(self, pairs: np.ndarray, tables: np.ndarray) -> None:
+        np.add.at(self.by[0], pairs % PLACES, tables)
+        np.add.at(self.by[1], pairs // PLACES, tables)
+
+    def batch(self, *more: str) -> pa.RecordBatch:
+        """``key, count`` of all that are not 0, and zeros for further columns; a restaurant has a negative key."""
+        dish, room = map(np.flatnonzero, self.by)
+        keys, tables = np.concatenate((dish, -1 - room)), np.concatenate((self.by[0, dish], self.by[1, room]))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(tables), *[pa.array(np.zeros_like(keys))] * len(more)], names=["key", "count", *more])
+
+
+def summed(rows: DataFrame, size: int) -> np.ndarray:
+    """The sums of all tasks, by dish and by restaurant."""
+    sums = rows.groupBy("key").agg(F.sum("count").alias("count")).toArrow()
+    key, count, out = sums["key"].to_numpy(), sums["count"].to_numpy(), np.zeros((2, size), np.int64)
+    out[0, key[key >= 0]], out[1, -1 - key[key < 0]] = count[key >= 0], count[key < 0]
+    return out
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def repeated_pairs(pairs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """The learnt pairs that all texts have more than once, and the tables of those learnt once, by dish and by restaurant."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once = Sums(size)
         for batch in batches:
-            if batch.num_rows:
-                pair, count, weight, customers = (batch.column(c).to_numpy() for c in ("pair", "count", "weight", "customers"))
-                rng = np.random.default_rng(abs(int(pair[0])))
-                own = sum(seat(count, weight, discount, rng) for _ in range(SAMPLES)) / SAMPLES
-                logs = np.log10((count - discount * own + weight) / (strength + customers)).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([batch.column("pair"), batch.column("total"), batch.column("tokens"), pa.array(logs)], names=["pair", "total", "count", "score"])
-
-    words = start
+            key, count, total = (batch.column(c).to_numpy() for c in ("key", "count", "total"))
+            once.add(key[count == 1], 1)
+            yield batch.filter(pa.array((count > 0) & (total > 1)))
+        yield once.batch("total")
+
+    table = stored(pairs.mapInArrow(run, pairs.schema))
+    return table.where("total > 1").select("key", "count"), summed(table.where("total = 0"), size)
+
+
+def fit(pairs: DataFrame, once: np.ndarray, tokens: np.ndarray) -> Seating:
+    """Seat the pairs (``key, count``) learnt more than once beside the tables of the others; ``tokens`` counts each word."""
+    repeated = pairs.where("count > 1")
+    seating, more = Seating(tokens, _share(int(once[0].sum()), repeated.where("count = 2").count())), np.zeros_like(once)
     for sweep in range(SWEEPS + 1):
-        words = seated(words, sweep).checkpoint()
-        ratio, room = F.lit(strength / discount), F.col("count") > 0
-        gain = F.sum(F.when(room, _digamma(ratio + F.col("opened")) - _digamma(ratio + 1)))
-        loss = F.sum(F.when(room, _digamma(F.lit(strength) + F.col("count")) - _digamma(F.lit(strength + 1))))
-        tables, parent_tables, gain, loss = (x or 0.0 for x in words.agg(F.sum("tables"), F.sum("above"), gain, loss).first())
-        parent_strength = likeliest_strength(tables, parent_tables, parent_discount)
-        if gain > 0 and loss > 0:
-            strength *= gain / discount / loss  # a step towards the likeliest strength of all restaurants together
+        seating.sum_up(*(once + more), sweep)
         if sweep < SWEEPS:
-            new = met(repeated, words).select("word", "before", "count", "weight").mapInArrow(drawn, "word long, count long, tables long, opened long")
-            words = fixed.unionByName(new).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", "tables", "opened")])
-    model = met(pairs, words).select("pair", "total", "count", "weight", "customers", "tokens").mapInArrow(scored, "pair long, total long, count long, score float")
-    return model, size, total
+            shared = pairs.sparkSession.sparkContext.broadcast(seating)
+
+            def drawn(batches: Iterator[pa.RecordBatch], shared=shared, sweep=sweep) -> Iterator[pa.RecordBatch]:
+                seating = shared.value
+                sums = Sums(len(seating.tokens))
+                for batch in batches:
+                    keys, count = (c.to_numpy() for c in batch.columns)
+                    sums.add(keys, seat(count, seating.weight(keys), seating.discount, keys, sweep).astype(np.int64))
+                yield sums.batch()
+
+            more = summed(repeated.mapInArrow(drawn, "key long, count long"), len(tokens))
+    return seating
+
+
+def bits_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and value of each pair's bit in the bitmap."""
+    bit = (chances(pairs, 7) * (BITMAP * 64)).astype(np.int64)
+    return bit >> 6, np.uint64(1) << (bit & 63).astype(np.uint64)
+
+
+def bitmap(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits of all pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(BITMAP, np.uint64)
+        for batch in batches:
+            place, bit = bits_of(batch.column("key").to_numpy())
+            np.bitwise_or.at(own, place, bit)
+        used = np.flatnonzero(own)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(own[used].view(np.int64))], names=["place", "bits"])
+
+    found = pairs.select("key").mapInArrow(run, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    whole = np.zeros(BITMAP, np.uint64)
+    whole[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return whole
 
 
 def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -199,38 +288,70 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
     this model).  A token is a word or the end of a text; an empty or null text
     is an end alone.  Without training rows every word is unseen.
     """
-    checkpoint_dir(docs.sparkSession)
+    broadcast = docs.sparkSession.sparkContext.broadcast
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learned_from, F.lit(False)).alias("learned"))
-    model, size, total = fit(pair_counts(given).checkpoint())
-    model = model.checkpoint()
-    top = model.orderBy(F.desc("total"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
-    shared = docs.sparkSession.sparkContext.broadcast([top.column(c).to_numpy() for c in ("pair", "count", "score")])
-    norm = math.log10(total + size + 1)
+    words = stored(counts(given, lambda words, before: words).where("count > 0").select("key", "count"))
+    size, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    frequent = most_frequent(words, "count", VOCABULARY)
+    top = words.where(frequent).toArrow().sort_by("key")
+    known, own = top["key"].to_numpy(), top["count"].to_numpy()
+    rare = words.where(~frequent)
+    vocabulary = broadcast(known)
+    pair_of = lambda words, before: numbered(vocabulary.value, before) * PLACES + numbered(vocabulary.value, words)
+    pairs, once = repeated_pairs(counts(given, pair_of), len(own) + 1)
+    seating = fit(pairs, once, np.concatenate(([total - int(own.sum())], own)))
+    model = broadcast((known, np.append(own, 0), seating))
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What a pair's count adds to the log probability of a new pair, and to that of a pair learnt once."""
+        seating = model.value[2]
+        for batch in batches:
+            keys, count = (c.to_numpy() for c in batch.columns)
+            tables = sum(seat(count, seating.weight(keys), seating.discount, keys, 100 + k) for k in range(SAMPLES)) / SAMPLES
+            log = seating.log_chance(keys, count, tables)
+            more = [(log - seating.log_chance(keys, n, n)).astype(np.float32) for n in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *map(pa.array, more)], names=["key", "new", "once"])
+
+    often = most_frequent(pairs, "count", FREQUENT_PAIRS)
+    entries = lambda some: some.mapInArrow(gains, "key long, new float, once float")
+    head = entries(pairs.where(often)).toArrow().sort_by("key")
+    lookup = broadcast((head["key"].to_numpy(), np.stack([head["new"].to_numpy(), head["once"].to_numpy()]), bitmap(pairs.where(~often))))
+    norm, rare_norm = math.log10(total + size + 1), math.log10(total - int(own.sum()) + size - len(own) + 1)
     id_type = docs.schema[id_col].dataType
-    names = ["row", "id", "pair", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "id", "kind", "key", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, logs = shared.value
+        (known, own, seating), (frequent, more, bits) = model.value, lookup.value
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
                 words, before, sizes = tokens(part.column("text").to_pylist())
-                pairs, owner = pair_keys(before, words), np.repeat(np.arange(len(sizes)), sizes)
-                at = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
-                settled = frequent[at] == pairs
-                found, rows = at[settled], part.column("row").to_numpy()
-                sums = [np.bincount(owner[settled], w, len(sizes)) for w in (counts[found] > 0, np.log10(counts[found] + 1.0) - norm, logs[found])]
-                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), pa.nulls(len(sizes), pa.int64()), pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
-                rest = ~settled
-                n = int(rest.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(rows[owner[rest]]), pa.nulls(n, part.column("id").type), pa.array(pairs[rest]), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
-
-    kinds = [T.LongType(), id_type, *[T.LongType()] * 3, *[T.DoubleType()] * 2]
+                owner, rows, n = np.repeat(np.arange(len(sizes)), sizes), part.column("row").to_numpy(), len(sizes)
+                number = numbered(known, words)
+                keys = numbered(known, before) * PLACES + number
+                # Without an entry, a pair of a learnt text occurs there alone, and one of another text is new.
+                learned = np.array(part.column("learned").to_pylist(), int)[owner]
+                log = seating.log_chance(keys, learned, learned)
+                place = numbered(frequent, keys)
+                log[place > 0] += more[learned[place > 0], place[place > 0] - 1]
+                slot, bit = bits_of(keys)
+                count = own[number - 1]
+                sums = [np.bincount(owner, w, n) for w in (count > 0, np.log10(count + 1.0) - norm, log)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), pa.array(np.zeros(n, np.int32)), pa.array(rows), pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
+                # What tables have to tell: kinds 1 and 2 are pairs of new and of learnt texts, kind 3 rare words.
+                for kind, some, key in ((1 + learned, (place == 0) & (bits[slot] & bit > 0), keys), (np.full(len(keys), 3), number == 0, words)):
+                    none = [pa.nulls(int(some.sum()), t) for t in (part.column("id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[owner[some]]), none[0], pa.array(kind[some].astype(np.int32)), pa.array(key[some]), *none[1:]], names=names)
+
+    kinds = [T.LongType(), id_type, T.IntegerType(), *[T.LongType()] * 3, *[T.DoubleType()] * 2]
     schema = T.StructType([T.StructField(name, kind) for name, kind in zip(names, kinds)])
-    numbered = given.select("id", "text", F.monotonically_increasing_id().alias("row"))  # the number travels with its parts
-    parts = numbered.mapInArrow(run, schema)
-    rare = parts.where("pair is not null").select("row", "pair").join(model, "pair")
-    settled = rare.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"), (F.col("count") > 0).cast("long").alias("n_known"), (F.log10(F.col("count") + 1.0) - norm).alias("base_score"), F.col("score").cast("double").alias("score"))
-    whole = parts.where("pair is null").select("row", "id", "n_tokens", "n_known", "base_score", "score").unionByName(settled)
-    sums = whole.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *[F.sum(c).alias(c) for c in names[3:]])
-    return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    parts = given.select("id", "text", "learned", F.monotonically_increasing_id().alias("row")).mapInArrow(run, schema)  # the number travels with its parts
+    of_pairs = entries(pairs.where(~often)).select("key", F.explode(F.array(F.struct(F.lit(1).alias("kind"), F.col("new").alias("log")), F.struct(F.lit(2).alias("kind"), F.col("once").alias("log")))).alias("e"))
+    of_words = rare.select("key", F.lit(3).alias("kind"), F.log10(F.col("count") + 1.0).alias("log"))
+    told = of_pairs.select("key", "e.kind", F.col("e.log").cast("double").alias("log")).unionByName(of_words)
+    log, is_rare = F.coalesce("log", F.lit(0.0)), F.col("kind") == 3
+    sums = parts.join(told, ["kind", "key"], "left").groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("n_tokens"),
+        (F.sum("n_known") + F.count_if(is_rare & F.col("log").isNotNull())).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.sum("base_score") + F.sum(F.when(is_rare, log).otherwise(0.0))).alias("base_score"), (F.sum("score") + F.sum(F.when(is_rare, log - rare_norm).otherwise(log))).alias("score"))
+    return sums.drop("row")
