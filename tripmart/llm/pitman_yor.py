@@ -33,13 +33,15 @@ from tripmart.session import checkpoint_dir
 
 END = xxhash.xxh64_intdigest(b"\n")
 #: Words with a restaurant of their own, frequent pairs sent to every task, and tokens counted before a task hands them on.
-VOCABULARY, FREQUENT_PAIRS, COUNTED_TOKENS = 1_000_000, 1_000_000, 2_000_000
+VOCABULARY, FREQUENT_PAIRS, COUNTED_TOKENS = 250_000, 1_000_000, 2_000_000
 #: Passes over the repeated pairs, and seatings averaged.
-SWEEPS, SAMPLES = 6, 4
+SWEEPS, SAMPLES = 4, 4
 #: A pair is the number of its first word times this, plus that of its second; number 0 stands for all rare words.
 PLACES = 1 << 24
 #: 64-bit words of the bitmap that tells which pairs have an entry in the table.
 BITMAP = 1 << 20
+#: Spark's setting that removes a query's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,10 +67,16 @@ def most_frequent(rows: DataFrame, column: str, most: int) -> Column:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows written once to the session's checkpoint folder, packed by column."""
-    path = posixpath.join(checkpoint_dir(rows.sparkSession), f"pairs-{uuid.uuid4().hex}")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    """The rows written once to the session's checkpoint folder, packed by column; what was shuffled for them is removed."""
+    spark = rows.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), f"pairs-{uuid.uuid4().hex}")
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.parquet(path)
 
 
 def counts(texts: DataFrame, keys) -> DataFrame:
@@ -169,11 +177,11 @@ class Seating:
     """What is known about every word: its tokens, its tables in all restaurants, the tables in its own one, and its overall probability."""
 
     def __init__(self, tokens: np.ndarray, discount: float):
-        self.tokens, self.discount, self.strength = tokens, discount, 1.0
+        self.tokens, self.discount, self.strength = tokens.astype(np.float32), discount, 1.0
 
     def sum_up(self, tables: np.ndarray, opened: np.ndarray, sweep: int) -> None:
         """Take the number of tables by dish and by restaurant, seat them in the parent and fit the strengths."""
-        self.opened = opened
+        self.opened = opened.astype(np.float32)
         total, dishes, base = float(tables.sum()), float((tables > 0).sum()), 1 / len(tables)
         discount = _share(int((tables == 1).sum()), int((tables == 2).sum()))
         strength = likeliest_strength(total, dishes, discount)
@@ -184,7 +192,7 @@ class Seating:
         rooms, ratio = self.tokens > 0, self.strength / self.discount
         gain = float(np.sum(digamma(ratio + np.maximum(opened[rooms], 1)) - digamma(ratio + 1)))
         loss = float(np.sum(digamma(self.strength + self.tokens[rooms]) - digamma(self.strength + 1)))
-        if gain > 0 and loss > 0:
+        if gain > 0 and loss > 0 and sweep < SWEEPS:  # the last tables keep the strength that they were drawn with
             self.strength *= gain / self.discount / loss  # a step towards the likeliest strength of all restaurants together
 
     def weight(self, pairs: np.ndarray) -> np.ndarray:
@@ -257,6 +265,18 @@ def fit(pairs: DataFrame, once: np.ndarray, tokens: np.ndarray) -> Seating:
     return seating
 
 
+def word_keys(words: np.ndarray) -> np.ndarray:
+    """Negative keys for word hashes, apart from those of pairs and of small negative numbers."""
+    return words & ((1 << 62) - 1) | -(1 << 63)
+
+
+def word_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log10 of one more than each rare word's count, under the word's key."""
+    for batch in batches:
+        log = pa.array(np.log10(batch.column("count").to_numpy() + 1.0))
+        yield pa.RecordBatch.from_arrays([pa.array(word_keys(batch.column("key").to_numpy())), log, log], names=["key", "new", "once"])
+
+
 def bits_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place and value of each pair's bit in the bitmap."""
     bit = (chances(pairs, 7) * (BITMAP * 64)).astype(np.int64)
@@ -337,21 +357,20 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
                 slot, bit = bits_of(keys)
                 count = own[number - 1]
                 sums = [np.bincount(owner, w, n) for w in (count > 0, np.log10(count + 1.0) - norm, log)]
-                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), pa.array(np.zeros(n, np.int32)), pa.array(rows), pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), part.column("id"), pa.array(np.zeros(n, np.int32)), pa.array(-1 - rows), pa.array(sizes), pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(float)) for x in sums[1:])], names=names)
                 # What tables have to tell: kinds 1 and 2 are pairs of new and of learnt texts, kind 3 rare words.
-                for kind, some, key in ((1 + learned, (place == 0) & (bits[slot] & bit > 0), keys), (np.full(len(keys), 3), number == 0, words)):
+                for kind, some, key in ((1 + learned, (place == 0) & (bits[slot] & bit > 0), keys), (np.full(len(keys), 3), number == 0, word_keys(words))):
                     none = [pa.nulls(int(some.sum()), t) for t in (part.column("id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
                     yield pa.RecordBatch.from_arrays([pa.array(rows[owner[some]]), none[0], pa.array(kind[some].astype(np.int32)), pa.array(key[some]), *none[1:]], names=names)
 
     kinds = [T.LongType(), id_type, T.IntegerType(), *[T.LongType()] * 3, *[T.DoubleType()] * 2]
     schema = T.StructType([T.StructField(name, kind) for name, kind in zip(names, kinds)])
     parts = given.select("id", "text", "learned", F.monotonically_increasing_id().alias("row")).mapInArrow(run, schema)  # the number travels with its parts
-    of_pairs = entries(pairs.where(~often)).select("key", F.explode(F.array(F.struct(F.lit(1).alias("kind"), F.col("new").alias("log")), F.struct(F.lit(2).alias("kind"), F.col("once").alias("log")))).alias("e"))
-    of_words = rare.select("key", F.lit(3).alias("kind"), F.log10(F.col("count") + 1.0).alias("log"))
-    told = of_pairs.select("key", "e.kind", F.col("e.log").cast("double").alias("log")).unionByName(of_words)
-    log, is_rare = F.coalesce("log", F.lit(0.0)), F.col("kind") == 3
-    sums = parts.join(told, ["kind", "key"], "left").groupBy("row").agg(
+    of_words = rare.mapInArrow(word_gains, "key long, new double, once double")
+    told = entries(pairs.where(~often)).unionByName(of_words)
+    log, is_rare = F.coalesce(F.when(F.col("kind") == 2, F.col("once")).otherwise(F.col("new")), F.lit(0.0)), F.col("kind") == 3
+    sums = parts.join(told, "key", "left").groupBy("row").agg(
         F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count_if(is_rare & F.col("log").isNotNull())).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.sum("n_known") + F.count_if(is_rare & F.col("new").isNotNull())).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.sum("base_score") + F.sum(F.when(is_rare, log).otherwise(0.0))).alias("base_score"), (F.sum("score") + F.sum(F.when(is_rare, log - rare_norm).otherwise(log))).alias("score"))
     return sums.drop("row")
