@@ -66,5 +66,22 @@ def test_words_apart_give_the_ids_of_the_whole_text():
         assert WordTokenizer(f.read()).encode(texts) == expected
 
 
+def test_every_code_point_beside_punctuation_keeps_its_ids():
+    points = [chr(i) for i in range(1, 0x20000) if not 0xD800 <= i < 0xE000]
+    texts = ["पेड़, घर"] + [f"a{c}, b.{c}1'S {c}" for c in points]
+    with open(PATH, encoding="utf-8") as f:
+        words = WordTokenizer(f.read())
+    expected = [np.array(e.ids, "<u4").tobytes() for e in reference_tokenizer().encode_batch(texts, add_special_tokens=False)]
+    found = [ids for i in range(0, len(texts), 5000) for ids in words.encode(texts[i : i + 5000])]
+    assert [t for t, a, b in zip(texts, found, expected) if a != b] == []
+
+
+def test_long_words_are_not_remembered():
+    with open(PATH, encoding="utf-8") as f:
+        words = WordTokenizer(f.read())
+    words.encode(["語" * 5000 + " " + "x" * 5000 + " short"])
+    assert sum(map(len, [*words.words, *words.pieces])) < 20
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0

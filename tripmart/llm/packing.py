@@ -13,14 +13,15 @@ more, at a multiple of the grain, so the histogram has a bounded number of lengt
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,12 +29,19 @@ from pyspark.sql import types as T
 from tripmart.llm.texts import SLICE, id_and_text
 from tripmart.session import checkpoint_dir
 
-BLANK = re.compile(r"[ \t\n\r]+")
-REMEMBERED_WORDS = 600_000
+#: What a tokenizer of word pieces takes apart; characters below ``PLAIN`` are composed already and have been letters or not for long.
+PIECE, PLAIN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), "\u0300"
+#: Words and pieces that a task remembers, none longer than so many characters.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 40
+#: Pieces given to the tokenizer as one text.
+JOINED = 50
+#: Python splits words at these, the tokenizer doesn't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Rests are cut at multiples of this many tokens.
 GRAIN = 64
 #: Pieces of one length that are ranked by one task.
 RANKED_TOGETHER = 500_000
+BROADCAST_ROWS = 1_000_000
 #: The program ends when a new pattern could save less than this share of the sequences.
 TOLERANCE = 1e-4
 
@@ -47,26 +55,51 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words: dict[str, bytes] = {}
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A full stop or comma after a letter is always a token of its own."""
-        return (word[:-1], word[-1]) if word[-2:-1].isalpha() and word[-1] in ".," else (word,)
+        self.pieces: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a piece
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _apart(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Encode many pieces as one text and tell them apart by the ids that end one."""
+        groups = [pieces[i : i + JOINED] for i in range(0, len(pieces), JOINED)]
+        for group, found in zip(groups, self._apart([" ".join(group) for group in groups])):
+            stops = (4 * np.flatnonzero(self.ends[np.frombuffer(found, "<u4")]) + 4).tolist()
+            if len(stops) == len(group):
+                self.pieces.update(zip(group, (found[a:b] for a, b in zip([0, *stops], stops))))
+            else:
+                self.pieces.update(zip(group, self._apart(group)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         # The tokenizer lower-cases anyway; these two letters it treats otherwise than Python.
         lowered = [text if "Σ" in text or "İ" in text else text.lower() for text in texts]
-        split = [BLANK.sub(" ", text).split(" ") for text in lowered]
-        if len(self.words) > REMEMBERED_WORDS:
+        split = [text.split(" ") if any(c in text for c in SEPARATORS) else text.split() for text in lowered]
+        if len(self.words) > REMEMBERED_WORDS // 2:  # they are quickly made again from their pieces
             self.words.clear()
-        unseen = {word: self._parts(word) for word in set(chain.from_iterable(split)).difference(self.words)}
-        parts = list(set(chain.from_iterable(unseen.values())).difference(self.words))
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.words[part] = np.array(found.ids, "<u4").tobytes()
-        for word, made_of in unseen.items():
-            self.words[word] = b"".join(map(self.words.__getitem__, made_of))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces.clear()
+        found = [list(map(self.words.get, words)) for words in split]
+        unseen = set(chain.from_iterable(compress(words, map(not_, ids)) for words, ids in zip(split, found)))
+        mixed = {word for text, words in zip(lowered, split) if "Σ" in text or "İ" in text for word in words}
+        plain = {word: (word,) if word.isalpha() else PIECE.findall(word) for word in unseen.difference(mixed) if word and (word.isascii() or max(word) < PLAIN)}
+        new = set(chain.from_iterable(plain.values())).difference(self.pieces)
+        self._learn_pieces(list(new))
+        learned = {word: b"".join(map(self.pieces.__getitem__, pieces)) for word, pieces in plain.items()}
+        whole = list(unseen.difference(plain))
+        learned.update(zip(whole, self._apart(whole)))
+        for words, ids in zip(split, found):
+            for i in compress(range(len(ids)), map(not_, ids)):
+                ids[i] = learned[words[i]]
+        self.words.update(learned)
+        for known, some in ((self.words, unseen), (self.pieces, new)):
+            if max(map(len, some), default=0) > REMEMBERED_LENGTH:
+                for long in [word for word in some if len(word) > REMEMBERED_LENGTH]:
+                    del known[long]
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=2)
@@ -189,7 +222,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     before = F.sum("count").over(Window.partitionBy("_of").orderBy("_in")) - F.col("count")
     sizes = sizes.select("_of", "_in", before.alias("_before"))
     place = F.row_number().over(Window.partitionBy(length_col, "_bucket").orderBy(*pieces.columns)) - 1
-    ranked = dealt.withColumn("_place", place).join(F.broadcast(sizes), (F.col(length_col) == F.col("_of")) & (F.col("_bucket") == F.col("_in")))
+    ranked = dealt.withColumn("_place", place).join(F.broadcast(sizes) if buckets * len(lengths) <= BROADCAST_ROWS else sizes, (F.col(length_col) == F.col("_of")) & (F.col("_bucket") == F.col("_in")))
     ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_place"))
     placed = ranked.join(F.broadcast(plan), (F.col(length_col) == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end")))
     nth = F.col("_rank") - F.col("_first")

@@ -178,6 +178,7 @@ class Seating:
 
     def __init__(self, tokens: np.ndarray, discount: float):
         self.tokens, self.discount, self.strength = tokens.astype(np.float32), discount, 1.0
+        self.opened, self.overall = np.zeros((2, len(tokens)), np.float32)  # with these, every pair takes one table at first
 
     def sum_up(self, tables: np.ndarray, opened: np.ndarray, sweep: int) -> None:
         """Take the number of tables by dish and by restaurant, seat them in the parent and fit the strengths."""
@@ -247,21 +248,19 @@ def repeated_pairs(pairs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
 def fit(pairs: DataFrame, once: np.ndarray, tokens: np.ndarray) -> Seating:
     """Seat the pairs (``key, count``) learnt more than once beside the tables of the others; ``tokens`` counts each word."""
     repeated = pairs.where("count > 1")
-    seating, more = Seating(tokens, _share(int(once[0].sum()), repeated.where("count = 2").count())), np.zeros_like(once)
+    seating = Seating(tokens, _share(int(once[0].sum()), repeated.where("count = 2").count()))
     for sweep in range(SWEEPS + 1):
-        seating.sum_up(*(once + more), sweep)
-        if sweep < SWEEPS:
-            shared = pairs.sparkSession.sparkContext.broadcast(seating)
-
-            def drawn(batches: Iterator[pa.RecordBatch], shared=shared, sweep=sweep) -> Iterator[pa.RecordBatch]:
-                seating = shared.value
-                sums = Sums(len(seating.tokens))
-                for batch in batches:
-                    keys, count = (c.to_numpy() for c in batch.columns)
-                    sums.add(keys, seat(count, seating.weight(keys), seating.discount, keys, sweep).astype(np.int64))
-                yield sums.batch()
-
-            more = summed(repeated.mapInArrow(drawn, "key long, count long"), len(tokens))
+        shared = pairs.sparkSession.sparkContext.broadcast(seating)
+
+        def drawn(batches: Iterator[pa.RecordBatch], shared=shared, sweep=sweep) -> Iterator[pa.RecordBatch]:
+            seating = shared.value
+            sums = Sums(len(seating.tokens))
+            for batch in batches:
+                keys, count = (c.to_numpy() for c in batch.columns)
+                sums.add(keys, seat(count, seating.weight(keys), seating.discount, keys, sweep).astype(np.int64))
+            yield sums.batch()
+
+        seating.sum_up(*(once + summed(repeated.mapInArrow(drawn, "key long, count long"), len(tokens))), sweep)
     return seating
 
 
