@@ -298,6 +298,7 @@ PARTITION_COLUMNS = {
     "bronze_coords": COORDS.vendor,
     "silver_zoned": "vendor_id",
     "silver_coords": "vendor_id",
+    "fact_trips": "vendor_id",
 }
 
 
@@ -309,9 +310,11 @@ def schema_report(wh) -> DataFrame:
     """
     spark = wh.spark
     rows = []
+    wh.ensure("published")
     for _, table in TABLES:
         wh.ensure(table)
-        actual = spark.read.format(wh.fmt).load(wh.path(table)).schema
+        # The fact is checked as published; its build also stores each trip's landing file.
+        actual = spark.read.format(wh.fmt).load(wh.gold_path(table) if table == "fact_trips" else wh.path(table)).schema
         declared = schemas.DECLARED[table]
         names = [f.name.strip().lower() for f in declared.fields]
         act = {f.name.strip().lower(): f for f in actual.fields}
