@@ -33,7 +33,7 @@ from tripmart.session import checkpoint_dir
 
 END = xxhash.xxh64_intdigest(b"\n")
 #: Words with a restaurant of their own, frequent pairs sent to every task, and tokens counted before a task hands them on.
-VOCABULARY, FREQUENT_PAIRS, COUNTED_TOKENS = 250_000, 1_000_000, 2_000_000
+VOCABULARY, FREQUENT_PAIRS, COUNTED_TOKENS = 250_000, 1_000_000, 3_000_000
 #: Passes over the repeated pairs, and seatings averaged.
 SWEEPS, SAMPLES = 4, 4
 #: A pair is the number of its first word times this, plus that of its second; number 0 stands for all rare words.
@@ -44,14 +44,13 @@ BITMAP = 1 << 20
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, the hash of the word before each, and the number of tokens of each text."""
+def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with an end after each text, and the number of tokens of each text."""
     split = [text.encode().lower().split() for text in texts]
     sizes = np.array([len(words) + 1 for words in split])
     flat = chain.from_iterable(chain(words, (b"\n",)) for words in split)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, int(sizes.sum()))
-    before = np.concatenate((np.array([END], np.uint64), hashes[:-1]))
-    return hashes.view(np.int64), before.view(np.int64), sizes
+    return hashes.view(np.int64), sizes
 
 
 def most_frequent(rows: DataFrame, column: str, most: int) -> Column:
@@ -85,17 +84,19 @@ def counts(texts: DataFrame, keys) -> DataFrame:
 
     def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         found, learned = map(np.concatenate, zip(*parts))
-        distinct, at = np.unique(found, return_inverse=True)
-        sums = np.bincount(at, learned, len(distinct)).astype(np.int64), np.bincount(at, minlength=len(distinct))
-        return pa.RecordBatch.from_arrays(list(map(pa.array, (distinct, *sums))), names=names)
+        distinct, total = np.unique(found, return_counts=True)
+        count = np.zeros_like(total)
+        own, times = np.unique(found[learned], return_counts=True)
+        count[np.searchsorted(distinct, own)] = times
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (distinct, count, total))), names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                words, before, sizes = tokens(part.column("text").to_pylist())
-                held.append((keys(words, before), np.repeat(np.array(part.column("learned").to_pylist(), bool), sizes)))
+                words, sizes = tokens(part.column("text").to_pylist())
+                held.append((keys(words), np.repeat(np.array(part.column("learned").to_pylist(), bool), sizes)))
                 size += len(words)
                 if size >= COUNTED_TOKENS:
                     yield counted(held)
@@ -115,6 +116,12 @@ def numbered(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known[place] == distinct, place + 1, 0)[at]
 
 
+def pairs_of(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number, and that of its pair with the word before it; before the first one stands an end."""
+    number = numbered(known, np.concatenate((np.array([END], np.uint64).view(np.int64), words)))
+    return number[1:], number[:-1] * PLACES + number[1:]
+
+
 def chances(keys: np.ndarray, *salt: int) -> np.ndarray:
     """A number between 0 and 1 for each key and salt."""
     with np.errstate(over="ignore"):
@@ -309,15 +316,14 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learned_from, F.lit(False)).alias("learned"))
-    words = stored(counts(given, lambda words, before: words).where("count > 0").select("key", "count"))
+    words = stored(counts(given, lambda words: words).where("count > 0").select("key", "count"))
     size, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     frequent = most_frequent(words, "count", VOCABULARY)
     top = words.where(frequent).toArrow().sort_by("key")
     known, own = top["key"].to_numpy(), top["count"].to_numpy()
     rare = words.where(~frequent)
     vocabulary = broadcast(known)
-    pair_of = lambda words, before: numbered(vocabulary.value, before) * PLACES + numbered(vocabulary.value, words)
-    pairs, once = repeated_pairs(counts(given, pair_of), len(own) + 1)
+    pairs, once = repeated_pairs(counts(given, lambda words: pairs_of(vocabulary.value, words)[1]), len(own) + 1)
     seating = fit(pairs, once, np.concatenate(([total - int(own.sum())], own)))
     model = broadcast((known, np.append(own, 0), seating))
 
@@ -344,10 +350,9 @@ def score_texts(docs: DataFrame, learned_from: Column, id_col: str = "doc_id", t
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                words, before, sizes = tokens(part.column("text").to_pylist())
+                words, sizes = tokens(part.column("text").to_pylist())
                 owner, rows, n = np.repeat(np.arange(len(sizes)), sizes), part.column("row").to_numpy(), len(sizes)
-                number = numbered(known, words)
-                keys = numbered(known, before) * PLACES + number
+                number, keys = pairs_of(known, words)
                 # Without an entry, a pair of a learnt text occurs there alone, and one of another text is new.
                 learned = np.array(part.column("learned").to_pylist(), int)[owner]
                 log = seating.log_chance(keys, learned, learned)
