@@ -103,41 +103,42 @@ def lloyd_fixed_point(points: DataFrame, centers: list[tuple[float, float]], max
                       tol: float = 1e-12) -> list[tuple[float, float]]:
     """Lloyd steps until every center is the mean of the points nearest to it.
 
-    Each step is one aggregation of k rows; an empty cluster keeps its center.
+    Each step is one aggregation of k rows.  An empty cluster moves to the point
+    farthest from its center, so none is empty at the end; with fewer distinct
+    points than centers that is impossible, and a ValueError says so.
     """
     for _ in range(max_iter):
         stats = _assign(points, centers).groupBy("cluster").agg(F.avg("px").alias("x"), F.avg("py").alias("y")).collect()
         moved = {r["cluster"]: (r["x"], r["y"]) for r in stats}
-        new = [moved.get(i, centers[i]) for i in range(len(centers))]
+        empty = [i for i in range(len(centers)) if i not in moved]
+        if empty:
+            farthest = _assign(points, centers).where("d2 > 0").distinct().orderBy(F.desc("d2"), "px", "py").limit(len(empty)).collect()
+            if len(farthest) < len(empty):
+                raise ValueError(f"fewer distinct points than the {len(centers)} clusters asked for")
+            moved.update((i, (r["px"], r["py"])) for i, r in zip(empty, farthest))
+        new = [moved[i] for i in range(len(centers))]
         shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers))
         centers = new
-        if shift < tol:
+        if shift < tol and not empty:
             return centers
     raise RuntimeError(f"centers still move by {shift} after {max_iter} steps")
 
 
-def pickup_hotspots_kmeans(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 11,
-                           attempts: int = 5) -> DataFrame:
+def pickup_hotspots_kmeans(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 11) -> DataFrame:
     """k pickup hotspots: k-means centers of coordinate-feed pickups that fall in a zone.
 
     Spark ML's k-means (k-means|| start) does the bulk of the work; Lloyd
     steps then run to an exact fixed point, each center the mean of the
-    points nearest to it (ties to the lower cluster number).  A solution with
-    an empty cluster is discarded and the search restarts from another seed.
+    points nearest to it (ties to the lower cluster number) and none empty.
     """
     wh = warehouse_for(spark, source_dir)
     session.checkpoint_dir(spark)
     pts = placed_pickups(wh).where(F.col("location_id").isNotNull()).select(
         F.col("pickup_longitude").alias("px"), F.col("pickup_latitude").alias("py")).checkpoint()
     vec = VectorAssembler(inputCols=["px", "py"], outputCol="v").transform(pts)
-    for attempt in range(attempts):
-        model = KMeans(k=k, seed=seed + attempt, featuresCol="v", maxIter=100, tol=1e-12).fit(vec)
-        centers = lloyd_fixed_point(pts, [(float(c[0]), float(c[1])) for c in model.clusterCenters()])
-        final = _assign(pts, centers).groupBy("cluster").agg(F.count("*").alias("size"),
-                                                             F.sum("d2").alias("inertia")).collect()
-        if len(final) == len(centers):
-            break
-    sizes = {r["cluster"]: (r["size"], r["inertia"]) for r in final}
-    rows = [(i, x, y, int(sizes.get(i, (0, 0.0))[0]), float(sizes.get(i, (0, 0.0))[1]))
-            for i, (x, y) in enumerate(centers)]
+    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=1e-12).fit(vec)
+    start = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    centers = lloyd_fixed_point(pts, start + start[:1] * (k - len(start)))  # the start may find fewer than k
+    final = _assign(pts, centers).groupBy("cluster").agg(F.count("*").alias("size"), F.sum("d2").alias("inertia")).collect()
+    rows = [(r["cluster"], *centers[r["cluster"]], r["size"], r["inertia"]) for r in final]
     return spark.createDataFrame(rows, "cluster int, center_x double, center_y double, size bigint, inertia double")

@@ -112,13 +112,14 @@ def delivered_span(trips: DataFrame) -> tuple[_dt.date, _dt.date]:
     return tuple(trips.where(own).agg(F.min("pickup_date"), F.max("pickup_date")).first())
 
 
-def demand_forecast(trips: DataFrame) -> DataFrame:
+def demand_forecast(trips: DataFrame, span: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Hourly pickups of every zone in the week after the history of (pickup_location_id, pickup_date, pickup_time, file_name).
 
     A zone's forecast for an hour is its mean over the same weekday and hour of the
     whole history; hours in which a zone never had a pickup are forecast as zero.
+    ``span`` is the history's first and last day, by default those of ``delivered_span``.
     """
-    first, last = delivered_span(trips)
+    first, last = span or delivered_span(trips)
     if last is None:
         return trips.sparkSession.createDataFrame([], "pickup_location_id int, hour_start timestamp, weekday int, hour int, forecast_trips double")
     history = trips.where(F.col("pickup_date").between(F.lit(first), F.lit(last)))
@@ -138,5 +139,7 @@ def demand_forecast(trips: DataFrame) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly pickups per zone for the week after the zone-id trip history ends."""
-    return demand_forecast(warehouse_for(spark, source_dir).table("silver_zoned"))
+    """Hourly pickups per zone for the week after the zone-id trip history ends; repeated and re-delivered lines count once."""
+    silver = warehouse_for(spark, source_dir).table("silver_zoned")
+    once = silver.dropDuplicates(["vendor_id", "pickup_date", "pickup_time", "dropoff_date", "dropoff_time", "pickup_location_id", "dropoff_location_id"])
+    return demand_forecast(once, delivered_span(silver))
