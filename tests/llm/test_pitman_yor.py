@@ -81,3 +81,13 @@ def test_no_training_rows_and_no_rows(spark):
     rows = score_texts(docs, F.lit(False)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows] == [(3, 0, 0, 0.0)] * 2
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_equal_words_and_only_they_have_equal_hashes():
+    block = pitman_yor.BLOCK
+    texts = ["", " \t", "A b a", "ab ba AB", "x" * (2 * block) + " x", "y " + "é" * block + " Y", "ab\x1cab É é", "a" * (block - 1), "z" * block]
+    hashes, sizes = pitman_yor.tokens(texts)
+    words = [text.encode().lower().split() for text in texts]
+    assert sizes.tolist() == [len(w) + 1 for w in words]
+    flat = [word for w in words for word in [*w, b"\n"]]
+    assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))

@@ -19,7 +19,6 @@ import math
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,11 @@ from tripmart.llm.texts import SLICE
 from tripmart.session import checkpoint_dir
 
 END = xxhash.xxh64_intdigest(b"\n")
+#: A number for each byte: the same for both cases of a letter, and 0 for blanks.
+LETTERS = np.array([0 if bytes([b]).isspace() else xxhash.xxh64_intdigest(bytes([b])) for b in bytes(range(256)).lower()], np.uint64)
+#: Bytes hashed at once, and the powers of an odd number and of its inverse that tell places in a word apart.
+BLOCK, STEP = 1 << 16, 0x9E3779B97F4A7C17
+POWERS, INVERSES = (np.cumprod(np.array([1] + [base] * BLOCK, np.uint64)) for base in (STEP, pow(STEP, -1, 1 << 64)))
 #: Words with a restaurant of their own, frequent pairs sent to every task, and tokens counted before a task hands them on.
 VOCABULARY, FREQUENT_PAIRS, COUNTED_TOKENS = 250_000, 1_000_000, 3_000_000
 #: Passes over the repeated pairs, and seatings averaged.
@@ -45,12 +49,29 @@ CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, and the number of tokens of each text."""
-    split = [text.encode().lower().split() for text in texts]
-    sizes = np.array([len(words) + 1 for words in split])
-    flat = chain.from_iterable(chain(words, (b"\n",)) for words in split)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, int(sizes.sum()))
-    return hashes.view(np.int64), sizes
+    """Word hashes with an end after each text, and the number of tokens of each text.
+
+    A word's hash is the sum of its letters' numbers, each times a power for its distance from
+    the last letter.  Blanks are 0, so running sums over a block of text give all its words at once.
+    """
+    lines = [text.encode() + b"\n" for text in texts]
+    data, ends = np.frombuffer(b"".join(lines), np.uint8), np.cumsum([len(line) for line in lines]) - 1
+    blank = (LETTERS == 0)[data]
+    last = np.append(blank[1:] > blank[:-1], False)
+    last[ends] = True
+    marks = np.flatnonzero(last)
+    hashes, carried, done = np.empty(len(marks), np.uint64), np.zeros(1, np.uint64), 0
+    for start in range(0, len(data), BLOCK):
+        part = data[start : start + BLOCK]
+        sums = np.cumsum(LETTERS[part] * POWERS[: len(part)]) + carried
+        until = int(np.searchsorted(marks, start + len(part)))
+        at = marks[done:until] - start
+        hashes[done:until] = np.diff(sums[at], prepend=np.uint64(0)) * INVERSES[at]
+        carried = (sums[-1:] - sums[at[-1:]] if len(at) else sums[-1:]) * INVERSES[BLOCK]  # a word that goes on in the next block
+        done = until
+    upto = np.searchsorted(marks, ends)
+    hashes[upto] = END
+    return hashes.view(np.int64), np.diff(upto, prepend=-1)
 
 
 def most_frequent(rows: DataFrame, column: str, most: int) -> Column:
