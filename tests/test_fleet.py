@@ -3,12 +3,12 @@
 import datetime as dt
 import math
 import random
-from collections import Counter
+from collections import Counter, deque
 
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS
-from tripmart.plans import fleet, redeliveries
+from tripmart.plans import fleet, redeliveries, waiting
 
 START = dt.datetime(2019, 3, 1, 22, 0)
 
@@ -107,3 +107,38 @@ def test_compared_deliveries_pair_up_repeated_lines(spark):
         assert r.unchanged + r.corrected + r.removed == r.previous_rows == len(files[r.previous_path])
         assert r.unchanged + r.corrected + r.added == r["rows"] == len(files[path])
         assert round(100 * r.total_change) == total(path) - total(r.previous_path)
+
+
+def waits_one_by_one(trips, wait):
+    """Dropoffs, pickups, served pickups and their waits per zone, followed event by event."""
+    events, queues, zones = [], {}, {}
+    for _, begin, end, pickup, dropoff in set(trips):
+        if 1 <= (end - begin).total_seconds() <= 86400:
+            events += [(begin, 1, pickup), (end, 0, dropoff)]
+    for at, is_pickup, zone in sorted(events):
+        queue, row = queues.setdefault(zone, deque()), zones.setdefault(zone, [0, 0, 0, 0])
+        row[is_pickup] += 1
+        if not is_pickup:
+            queue.append(at)
+            continue
+        while queue and (at - queue[0]).total_seconds() > wait:
+            queue.popleft()
+        if queue:
+            row[2] += 1
+            row[3] += int((at - queue.popleft()).total_seconds())
+    return zones
+
+
+def test_taxi_waits_equal_a_queue_followed_event_by_event(spark):
+    served = []
+    for seed, wait, stretch in ((3, 1800, 86400), (4, 1800, 2000), (5, 7200, 600), (6, 600, 3600), (6, 0, 700)):
+        trips = made_trips(seed, 400, 300, 100_000) + [(1, START, START + dt.timedelta(seconds=60), 7, 8)]
+        expected = waits_one_by_one(trips, wait)
+        got = {r.location_id: r for r in waiting.taxi_waits(silver_rows(spark, trips), wait, stretch).collect()}
+        assert got.keys() == expected.keys()
+        for zone, (dropoffs, pickups, taken, waited) in expected.items():
+            shares = (taken / dropoffs if dropoffs else None, waited / taken if taken else None)
+            assert tuple(got[zone])[1:] == (dropoffs, pickups, taken, *shares)
+        served.append(sum(r[2] for r in expected.values()))
+    assert min(served) > 0
+    assert waiting.taxi_waits(silver_rows(spark, trips).limit(0)).collect() == []
