@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tripmart.llm import vector_tiles
 from tripmart.llm.exact_topk import exact_topk
 from tripmart.llm.nearest_neighbours import nearest_neighbours
 
@@ -55,6 +57,20 @@ def test_exact_topk_equals_brute_force(spark):
     assert got == best(vectors, lambda a, b: sum(x * y for x, y in zip(whole(a), whole(b))), finite, 20)
 
 
+@pytest.fixture
+def many_blocks(spark, monkeypatch):
+    """Small blocks, each group in the partition that its key hashes to."""
+    monkeypatch.setattr(vector_tiles, "QUERY_ROWS", 8)
+    monkeypatch.setattr(vector_tiles, "VECTOR_ROWS", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_exact_topk_finds_rows_of_every_block(spark, many_blocks):
+    test_exact_topk_equals_brute_force(spark)
+
+
 def test_few_repeated_and_no_rows(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0], 0), (0, [1.0, 2.0], 0), (3, [1.0, 1.0], 0), (4, [1.0], 0), (None, [1.0, 1.0], 0)], SCHEMA)
     for search in (nearest_neighbours, exact_topk):

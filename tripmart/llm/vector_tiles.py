@@ -42,7 +42,8 @@ def search_tiles(vectors: DataFrame, is_query: Column, k: int, tile: Tile, score
     query_blocks, vector_blocks = 1 + counts[1] // QUERY_ROWS, 1 + counts[0] // VECTOR_ROWS
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        # Both sides number their blocks as int: equal int and long numbers hash to different partitions.
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("size", "q", "v")
 
     def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
