@@ -71,6 +71,10 @@ def test_exact_topk_finds_rows_of_every_block(spark, many_blocks):
     test_exact_topk_equals_brute_force(spark)
 
 
+def test_nearest_neighbours_finds_rows_of_every_block(spark, many_blocks):
+    test_nearest_neighbours_equal_brute_force(spark)
+
+
 def test_few_repeated_and_no_rows(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0], 0), (0, [1.0, 2.0], 0), (3, [1.0, 1.0], 0), (4, [1.0], 0), (None, [1.0, 1.0], 0)], SCHEMA)
     for search in (nearest_neighbours, exact_topk):
