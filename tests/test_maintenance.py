@@ -37,6 +37,29 @@ def test_incremental_rounds_equal_one_full_ingest_even_after_a_stopped_round(spa
         assert _bronze_multiset(got) == _bronze_multiset(wh.table(f"bronze_{feed.name}"))
 
 
+def test_rounds_of_single_files_read_the_trips_once(spark):
+    """Rows of each file reach bronze by a round of their own, without a pass over all trips for every round."""
+    base = warehouse_for(spark, data_dir("sf0.01"))
+    root = tempfile.mkdtemp(prefix="run-")
+    read = spark.sparkContext.accumulator(0)
+    some = base.input(ZONED.table).limit(40).drop("source_file").withColumn("source_file", F.concat(F.lit("a/"), (F.monotonically_increasing_id() % 4).cast("string"))).toPandas()
+    rows = spark.createDataFrame(some, base.input(ZONED.table).schema)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    inventory = spark.createDataFrame([(ZONED.name, f"a/{i}", dt.datetime(2019, 1, 1 + i)) for i in range(5)], "feed string, file_path string, arrived_at timestamp")
+    assert maintenance.ingest_each_arrival(spark, inventory, rows.mapInPandas(counted, rows.schema), root, ZONED) == 5
+    assert read.value == 40
+    assert maintenance.ingest_each_arrival(spark, inventory, rows, root, ZONED) == 0
+    bronze = maintenance.incremental_bronze(spark, root, ZONED)
+    assert _bronze_multiset(bronze) == _bronze_multiset(layers.bronze(rows, ZONED, dt.datetime(2020, 1, 1)))
+    assert maintenance.live_rounds(spark, root, ZONED).count() == 5
+    assert not [name for name in os.listdir(root) if name.startswith("_by_file")]
+
+
 def test_redelivery_merge_keeps_newest_delivery_and_is_idempotent(spark):
     folder = data_dir("sf0.01")
     first = sorted(map(tuple, standing.bronze_redelivery_merge(spark, folder).collect()))

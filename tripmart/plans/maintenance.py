@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -29,12 +30,14 @@ from tripmart.functions import month_start
 from tripmart.plans import dimensions as dims
 from tripmart.plans import layers
 from tripmart.plans.warehouse import LOG_INSTANT, warehouse_for
-from tripmart.sources.sinks import write_path
+from tripmart.sources.sinks import remove_path, write_path
 from tripmart.sources.tables import read_path
 
 COMPACTION_LOG = "feed string, round string, replaces array<string>"
 TARGET_BYTES = 128 << 20
 INGEST_LOG = "file_path string, feed string, ingested_rows bigint, created_on timestamp, round string"
+#: Rounds that are appended side by side.
+ROUNDS_AT_A_TIME = 8
 
 
 # ------------------------------------------------------------ incremental ingest
@@ -88,6 +91,14 @@ def rows_from_csv(spark: SparkSession, landing_root: str):
     return read
 
 
+def _write_round(spark: SparkSession, delivered: DataFrame, root: str, feed, round_id: str, created_on: _dt.datetime) -> DataFrame:
+    """Write delivered rows to a round's own folder; return ``file_path, ingested_rows`` as written."""
+    target = posixpath.join(root, f"bronze_{feed.name}", f"round={round_id}")
+    write_path(layers.bronze(delivered, feed, created_on), target, feed.vendor, "parquet", "overwrite")
+    return read_path(spark, target, feed.bronze_schema()).groupBy(F.col("file_name").alias("file_path")).agg(
+        F.count("*").alias("ingested_rows"))
+
+
 def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
                  cutoff: _dt.datetime, created_on: _dt.datetime | None = None) -> int:
     """Ingest every file arrived by ``cutoff`` and not yet committed; return the number of files.
@@ -112,11 +123,7 @@ def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
         if name not in feeds_with_files:
             continue
         files = new.where(F.col("feed") == name)
-        out = layers.bronze(reader(files, feed), feed, created_on)
-        target = posixpath.join(root, f"bronze_{name}", f"round={round_id}")
-        write_path(out, target, feed.vendor, "parquet", "overwrite")
-        written = read_path(spark, target, feed.bronze_schema()).groupBy(F.col("file_name").alias("file_path")).agg(
-            F.count("*").alias("ingested_rows"))
+        written = _write_round(spark, reader(files, feed), root, feed, round_id, created_on)
         counts.append(files.select("file_path").join(written, "file_path", "left")
                       .select("file_path", F.lit(name).alias("feed"),
                               F.coalesce("ingested_rows", F.lit(0)).cast("bigint").alias("ingested_rows")))
@@ -129,6 +136,39 @@ def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
     return n
 
 
+def ingest_each_arrival(spark: SparkSession, inventory: DataFrame, trips: DataFrame, root: str, feed) -> int:
+    """Ingest a feed's new files with one round for each instant at which files arrived; return the number of files.
+
+    The delivered rows ``trips`` are first laid out by file, so that each round reads only the rows of
+    its own files.  Some rounds are appended side by side and then committed together.
+    """
+    log_path = posixpath.join(root, "_ingest_log")
+    new = inventory.where(F.col("feed") == feed.name).join(_committed(spark, log_path).select("file_path"), "file_path", "left_anti")
+    arrivals = new.groupBy("arrived_at").agg(F.collect_list("file_path").alias("paths")).orderBy("arrived_at").collect()
+    if not arrivals:
+        return 0
+    by_file = posixpath.join(root, f"_by_file-{uuid.uuid4().hex}")
+    wanted = new.select(F.col("file_path").alias("source_file"))
+    write_path(trips.join(F.broadcast(wanted), "source_file", "left_semi"), by_file, "source_file")
+    delivered = read_path(spark, by_file, trips.schema)
+
+    def append(arrival, created_on: _dt.datetime) -> list[tuple]:
+        round_id = f"{arrival['arrived_at']:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        own = delivered.where(F.col("source_file").isin(arrival["paths"]))
+        rows = dict(map(tuple, _write_round(spark, own, root, feed, round_id, created_on).collect()))
+        return [(path, feed.name, rows.get(path, 0), round_id) for path in arrival["paths"]]
+
+    with ThreadPoolExecutor(ROUNDS_AT_A_TIME) as pool:
+        for first in range(0, len(arrivals), 2 * ROUNDS_AT_A_TIME):
+            created_on = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            appended = pool.map(lambda arrival: append(arrival, created_on), arrivals[first:first + 2 * ROUNDS_AT_A_TIME])
+            entries = spark.createDataFrame([entry for entries in appended for entry in entries], "file_path string, feed string, ingested_rows bigint, round string")
+            entries = entries.withColumn("created_on", F.lit(created_on).cast("timestamp")).coalesce(1)
+            entries.write.mode("append").option("timestampFormat", LOG_INSTANT).json(log_path)  # the commit
+    remove_path(spark, by_file)
+    return sum(len(arrival["paths"]) for arrival in arrivals)
+
+
 def landing_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest landing files round by round (one round per arrival month, then one more).
 
@@ -187,10 +227,7 @@ def bronze_compaction(spark: SparkSession, source_dir: str, target: int = TARGET
     """Ingest the zone-id feed by one append per landing file, then compact its bronze table."""
     wh = warehouse_for(spark, source_dir)
     root = posixpath.join(wh.root, "appended")
-    inventory = wh.input("landing_files").where(F.col("feed") == ZONED.name)
-    trips = {ZONED.name: wh.input(ZONED.table)}
-    for row in inventory.select("arrived_at").distinct().orderBy("arrived_at").collect():
-        ingest_round(spark, inventory, trips, root, row["arrived_at"])
+    ingest_each_arrival(spark, wh.input("landing_files"), wh.input(ZONED.table), root, ZONED)
     return compact_bronze(spark, root, ZONED, target)
 
 
