@@ -1,6 +1,7 @@
 """Physical plans of the layer builds: no Python evaluation, no nested loops, no shuffle of trips."""
 
 from tests.conftest import data_dir
+from tripmart import session
 from tripmart.plans import dimensions, layers
 from tripmart.plans.warehouse import warehouse_for
 
@@ -41,3 +42,10 @@ def test_report_reads_only_needed_columns(spark):
     assert fact_scans
     for line in fact_scans:
         assert "tip_amount" not in line and "fare_amount" not in line and "trip_id" not in line
+
+
+def test_writing_by_vendor_does_not_sort_the_rows(spark):
+    session.configure(spark)
+    spark.sql("CREATE TABLE by_vendor (fare double, vendor int) USING parquet PARTITIONED BY (vendor)")
+    plan = spark.sql("EXPLAIN INSERT INTO by_vendor SELECT id / 2D, CAST(id % 3 AS int) FROM range(9)").first()[0]
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
