@@ -4,13 +4,14 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tripmart.plans.graph import _assign, lloyd_fixed_point
 from tripmart.plans.models import zone_demand_forecast
-from tripmart.plans.zone_reports import nearest_rings
+from tripmart.plans.zone_reports import edges_in_question, nearest_rings
 from tripmart.sources.tables import input_table
 
 
@@ -44,3 +45,23 @@ def test_forecast_counts_a_trip_delivered_twice_once(spark):
         (table.unionByName(table) if name == "trips_zoned" else table).write.parquet(os.path.join(folder, f"{name}.parquet"))
     once, twice = (zone_demand_forecast(spark, path).agg(F.count("*"), F.round(F.sum("forecast_trips"), 6)).first() for path in (data_dir("sf0.001"), folder))
     assert once == twice and once[1] > 0
+
+
+def test_nearest_rings_compares_few_edges_with_each_point(spark):
+    """A ring of many edges: the result equals a brute force, and most pairs are never compared."""
+    turn = [2 * math.pi * i / 3000 for i in range(3001)]
+    ring = [(math.cos(t) * (1 + 0.1 * math.sin(9 * t)), math.sin(t)) for t in turn]
+    rows = [(i % 7, i % 7, *a, *b) for i, (a, b) in enumerate(zip(ring, ring[1:]))]
+    edges = spark.createDataFrame(rows, "feature_pos long, location_id int, ax double, ay double, bx double, by double")
+    rng = np.random.default_rng(3)
+    spots = np.concatenate([rng.uniform(-2, 2, (1500, 2)), rng.uniform(-60, 60, (500, 2))])
+    points = spark.createDataFrame([tuple(map(float, p)) for p in spots], "px double, py double").checkpoint()
+    got = {(r.px, r.py): (r.distance, r.feature_pos) for r in nearest_rings(points, edges, 0.01).collect()}
+    a, b = (np.array([r[i:i + 2] for r in rows]) for i in (2, 4))
+    for p in spots:
+        along = np.clip(((p - a) * (b - a)).sum(1) / ((b - a) ** 2).sum(1), 0, 1)
+        distance = np.hypot(*(p - a - along[:, None] * (b - a)).T)
+        near = {rows[i][0] for i in np.flatnonzero(distance <= distance.min() + 1e-12)}
+        assert math.isclose(got[tuple(p)][0], distance.min(), rel_tol=1e-9, abs_tol=1e-12) and got[tuple(p)][1] in near
+    assert len(got) == len(spots)
+    assert edges_in_question(points, edges, 0.01).count() < 0.1 * len(spots) * len(rows)
