@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tripmart.functions import duration_seconds
 from tripmart.plans import reports, zone_reports
 from tripmart.plans.warehouse import warehouse_for
 
@@ -87,3 +88,14 @@ def test_fact_both_feeds_counts(spark, silver):
     n = got.agg(F.count("trip_id"), F.count_distinct("trip_id")).first()
     assert n[0] == n[1]
     assert got.where("feed = 'coords'").where(F.col("extra").isNotNull()).count() == 0
+
+
+def test_durations_do_not_depend_on_the_session_time_zone(spark):
+    """Stored clock times are UTC, also in the hour that New York skips."""
+    row = spark.sql("select date'2014-03-08' d, '23:59:59' t, date'2014-03-09' e, '02:30:00' u")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = row.select(duration_seconds("d", "t", "e", "u"), duration_seconds("e", "u", "d", "t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(got) == (9001, -9001)
