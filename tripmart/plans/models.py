@@ -1,20 +1,19 @@
 """Learned predictions and forecasts over zone-id silver trips.
 
-Models are Spark ML gradient-boosted trees trained on trips picked up before
-the evaluation quarter and scored on the quarter's trips; features are
-built with native expressions and assembled into vectors on the executors.
+Models are gradient-boosted trees trained on all trips picked up before the
+evaluation quarter and scored on the quarter's trips; features are built with
+native expressions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import duration_seconds
+from tripmart.operators import boosting
 from tripmart.plans.warehouse import warehouse_for
 
 TEST_FROM = _dt.date(2019, 10, 1)
@@ -51,12 +50,9 @@ def _split(df: DataFrame):
 def fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str, out: str,
                   max_iter: int = 40, depth: int = 6, seed: int = 7) -> DataFrame:
     """Train boosted trees on ``train`` and add prediction column ``out`` to ``test``."""
-    assemble = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=out, maxIter=max_iter,
-                       maxDepth=depth, seed=seed, lossType="absolute", stepSize=0.2, maxBins=64)
     labelled = train.where(F.col(label).isNotNull() & ~F.isnan(F.col(label)))
-    model = gbt.fit(assemble.transform(labelled))
-    return model.transform(assemble.transform(test)).drop("_features")
+    model = boosting.fit(labelled, features, label, trees=max_iter, depth=depth, bins=64, step=0.2, seed=seed)
+    return test.withColumn(out, model.predicted(*features))
 
 
 def tip_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
