@@ -25,7 +25,7 @@ from tripmart.sources.tables import input_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = jobs.toxicity_model(docs, input_table(spark, source_dir, "labels"))
-    scored = toxicity(docs.select(F.struct(*docs.columns).alias("document"), F.col("text").alias("words")), model, "document", "words")
+    scored = toxicity(docs.select(F.struct(*docs.columns).alias("document")), model, "document", inside=True)
     return scored.where("toxicity < 0.5").select("document.*")
 
 

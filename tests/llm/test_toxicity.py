@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tripmart.llm.toxicity import fit, labelled_sample, toxicity
 
 
@@ -53,3 +55,13 @@ def test_terms_late_in_long_runs_count(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = {r.doc_id: r.toxicity for r in toxicity(docs, model).collect()}
     assert scores[0] < 0.5 <= min(scores[1], scores[2], scores[3])
+
+
+def test_whole_rows_pass_through_with_their_text_once(spark):
+    """The texts are made up."""
+    model = fit(*map(list, zip(*made_texts(1))))
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(made_texts(3, 300))] + [(900, None)], "doc_id long, text string")
+    apart = {(r.doc_id, r.toxicity) for r in toxicity(docs, model).collect()}
+    whole = toxicity(docs.select(F.struct("doc_id", "text").alias("row")), model, "row", inside=True)
+    assert {(r.row.doc_id, r.toxicity) for r in whole.collect()} == apart
+    assert {tuple(r.row) for r in whole.collect()} == set(map(tuple, docs.collect()))

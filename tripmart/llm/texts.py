@@ -18,8 +18,11 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def map_texts(texts: DataFrame, work: Callable[[list[str]], dict[str, pa.Array]], columns: dict[str, T.DataType]) -> DataFrame:
-    """Keep the first column and add what ``work`` returns for each slice of texts, one value a text."""
+def map_texts(texts: DataFrame, work: Callable[[list[str]], dict[str, pa.Array]], columns: dict[str, T.DataType], field: str | None = None) -> DataFrame:
+    """Keep the first column and add what ``work`` returns for each slice of texts, one value a text.
+
+    Texts are the second column, or a ``field`` of the first, which then reaches the workers only once.
+    """
     id_field = texts.schema.fields[0]
     schema = T.StructType([id_field, *(T.StructField(name, kind) for name, kind in columns.items())])
 
@@ -27,7 +30,8 @@ def map_texts(texts: DataFrame, work: Callable[[list[str]], dict[str, pa.Array]]
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                made = work(part.column(1).to_pylist())
+                given = part.column(1) if field is None else part.column(0).field(field)
+                made = work([text or "" for text in given.to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), *(made[c] for c in columns)], names=schema.names)
 
     return texts.mapInArrow(run, schema)

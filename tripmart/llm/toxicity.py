@@ -191,10 +191,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
     return [text for _, text, _ in rows], [label for _, _, label in rows]
 
 
-def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", inside: bool = False) -> DataFrame:
     """``id_col, toxicity``: a score from 0 to 1 for every whole text, from its words alone.
 
-    Empty and null texts get the score of a text without telling words.
+    Empty and null texts get the score of a text without telling words.  With
+    ``inside``, ``id_col`` is a whole row and the text one of its fields.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.odds, model.bias))
     odds: dict[str, float] = {}
@@ -217,4 +218,5 @@ def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         found = np.array([pooled(values(words)) for words in split])
         return {"toxicity": pa.array(1 / (1 + np.exp(-np.clip(found + fitted.bias, -30, 30))))}
 
-    return map_texts(id_and_text(docs, id_col, text_col), work, {"toxicity": T.DoubleType()})
+    made = {"toxicity": T.DoubleType()}
+    return map_texts(docs.select(id_col), work, made, text_col) if inside else map_texts(id_and_text(docs, id_col, text_col), work, made)
