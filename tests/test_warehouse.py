@@ -177,3 +177,12 @@ def test_schema_report_flags_drift(spark):
     assert ("silver_zoned", "total_amount") in bad
     assert ("silver_zoned", "extra") in bad
     assert all(t == "silver_zoned" for t, _ in bad)
+
+
+def test_keys_of_a_large_dimension_are_written_as_a_dictionary(spark):
+    folder = tempfile.mkdtemp(prefix="run-") + "/keys"
+    rows = spark.range(200_000, numPartitions=1).select(F.sha2(F.pmod(F.xxhash64("id"), F.lit(86_400)).cast("string"), 256).alias("key"))
+    write_path(rows, folder)
+    name, = [n for n in os.listdir(folder) if n.endswith(".parquet")]
+    assert os.path.getsize(f"{folder}/{name}") < 200_000 * 32  # a row's own text would take 64 digits, 32 bytes at best
+    assert sorted(r[0] for r in spark.read.parquet(folder).distinct().collect()) == sorted(r[0] for r in rows.distinct().collect())
