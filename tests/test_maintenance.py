@@ -128,3 +128,15 @@ def test_month_without_silver_rows_ends_empty(spark):
         del wh.path
     assert out[0]["rows_before"] > 0 and out[0]["rows_after"] == 0
     assert original("silver_zoned") == path
+
+
+def test_log_entries_are_computed_by_many_tasks_and_land_in_one_file(spark):
+    def task(batches):
+        from pyspark import TaskContext
+
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    entries = maintenance.in_one_file(spark.range(40, numPartitions=8).mapInPandas(task, "id long, task long"))
+    assert entries.select("task").distinct().count() == 8
+    assert entries.rdd.getNumPartitions() == 1

@@ -48,6 +48,11 @@ def _committed(spark: SparkSession, log_path: str, schema: str = INGEST_LOG) ->
         return spark.createDataFrame([], schema)
 
 
+def in_one_file(entries: DataFrame) -> DataFrame:
+    """Log entries in one partition, still computed by many tasks: ``coalesce`` would give all joins and groups before it to one."""
+    return entries.repartition(1)
+
+
 def live_rounds(spark: SparkSession, root: str, feed) -> DataFrame:
     """``round``: the committed rounds of a feed that no compaction has replaced, and the compacted ones."""
     ingested = _committed(spark, posixpath.join(root, "_ingest_log")).where(F.col("feed") == feed.name).select("round")
@@ -75,7 +80,7 @@ def rows_from_tables(trips: dict[str, DataFrame]):
 
     def read(files: DataFrame, feed) -> DataFrame:
         wanted = files.select(F.col("file_path").alias("source_file"))
-        return trips[feed.name].join(wanted, "source_file", "left_semi")
+        return trips[feed.name].join(F.broadcast(wanted), "source_file", "left_semi")
 
     return read
 
@@ -130,8 +135,10 @@ def ingest_round(spark: SparkSession, inventory: DataFrame, trips, root: str,
     entries = reduce(DataFrame.unionByName, counts).select(
         "file_path", "feed", "ingested_rows", F.lit(created_on).cast("timestamp").alias("created_on"),
         F.lit(round_id).alias("round"))
+    entries = in_one_file(entries).cache()
     n = entries.count()
-    entries.coalesce(1).write.mode("append").option("timestampFormat", LOG_INSTANT).json(log_path)  # the commit
+    entries.write.mode("append").option("timestampFormat", LOG_INSTANT).json(log_path)  # the commit
+    entries.unpersist()
     new.unpersist()
     return n
 
