@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
-from tripmart.feeds import COORDS, ZONED
+from tripmart.feeds import COORDS, ZONED, Feed
 from tripmart.functions import cents, duration_seconds, month_start
 from tripmart.operators.cleaning import keep_first
 from tripmart.plans.warehouse import TABLES, warehouse_for
@@ -98,26 +98,27 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _repeats(df: DataFrame, feed: str) -> DataFrame:
-    values = [c for c in df.columns if c != "source_file"]
-    per_file = df.groupBy("source_file", *values).agg(F.count("*").alias("n"))
-    files = per_file.withColumn("_files", F.count("*").over(Window.partitionBy(*values)))
-    return files.groupBy(F.col("source_file").alias("file_path")).agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.count("*").cast("bigint").alias("distinct_rows"),
-        F.sum(F.when(F.col("_files") > 1, 1).otherwise(0)).cast("bigint").alias("shared_elsewhere"),
-    ).select("file_path", F.lit(feed).alias("feed"), "rows", "distinct_rows",
+def _repeats(df: DataFrame, feed: Feed) -> DataFrame:
+    # Pickups come first: rows are sorted by them, and they tell most lines apart.
+    values = [feed.pickup, *(c for c in df.columns if c not in (feed.pickup, "source_file"))]
+    in_order = Window.partitionBy(*values).orderBy("source_file")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lines = df.select("source_file", F.lag("source_file").over(in_order).eqNullSafe(F.col("source_file")).alias("again"),
+                      (F.first("source_file").over(whole) != F.last("source_file").over(whole)).alias("shared"))
+    return lines.groupBy(F.col("source_file").alias("file_path")).agg(
+        F.count("*").alias("rows"), F.count_if(~F.col("again")).alias("distinct_rows"), F.count_if(~F.col("again") & F.col("shared")).alias("shared_elsewhere"),
+    ).select("file_path", F.lit(feed.name).alias("feed"), "rows", "distinct_rows",
              (F.col("rows") - F.col("distinct_rows")).alias("in_file_repeats"), "shared_elsewhere")
 
 
 def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated trip lines per landing file: within the file and shared with other files.
 
-    Lines are first counted per (file, line) on the map side, so a line
-    repeated many times costs one row before the shuffle by line value.
+    Equal lines are brought together by one sort, which spills where memory is
+    short; no task keeps a table of its lines.
     """
     wh = warehouse_for(spark, source_dir)
-    out = _repeats(wh.input(ZONED.table), ZONED.name).unionByName(_repeats(wh.input(COORDS.table), COORDS.name))
+    out = _repeats(wh.input(ZONED.table), ZONED).unionByName(_repeats(wh.input(COORDS.table), COORDS))
     return out.select("file_path", "feed", "rows", "distinct_rows", "in_file_repeats", "shared_elsewhere")
 
 
